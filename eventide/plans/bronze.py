@@ -138,3 +138,123 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the jobs above.
+# The topic decoded the permissive way: fields of the wrong type are null, a
+# payload that is not one UTF-8 JSON object gives three nulls, zone-less time
+# text is UTC and a JSON integer time is epoch seconds.
+TOPIC_DECODED_SQL = """
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp" AS broker_ts, value AS payload, TRY(decode(value)) AS txt
+  FROM ad_messages),
+obj AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN CAST(txt AS JSON) END AS j FROM raw)
+SELECT "partition", "offset", timezone('UTC', broker_ts) AS broker_ts, payload,
+  CASE WHEN json_type(j, '$.user_id') IN ('UBIGINT', 'BIGINT')
+        AND TRY_CAST(json_extract_string(j, '$.user_id') AS BIGINT) BETWEEN -2147483648 AND 2147483647
+       THEN CAST(json_extract_string(j, '$.user_id') AS INTEGER) END AS user_id,
+  CASE WHEN json_type(j, '$.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       THEN CAST(json_extract_string(j, '$.value') AS DOUBLE)
+       WHEN json_type(j, '$.value') = 'VARCHAR' AND json_extract_string(j, '$.value') = 'NaN'
+       THEN CAST('NaN' AS DOUBLE) END AS value,
+  CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN
+         CASE WHEN regexp_matches(json_extract_string(j, '$.timestamp'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$')
+              THEN timezone('UTC', TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ))
+              ELSE TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMP) END
+       WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN make_timestamp(CAST(json_extract_string(j, '$.timestamp') AS BIGINT) * 1000000) END AS "timestamp",
+  CASE WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'empty'
+       WHEN j IS NULL THEN 'not_object' ELSE 'no_time' END AS defect
+FROM obj"""
+DECODED_MESSAGES_SQL = f'SELECT "partition", "offset", user_id, value, "timestamp" FROM ({TOPIC_DECODED_SQL})'
+WINDOWABLE_EVENTS_SQL = f'{DECODED_MESSAGES_SQL} WHERE "timestamp" IS NOT NULL'
+QUARANTINED_MESSAGES_SQL = f"""
+SELECT "partition", "offset", defect AS reason, payload AS value FROM ({TOPIC_DECODED_SQL})
+WHERE "timestamp" IS NULL"""
+PAYLOAD_DEFECTS_SQL = f"""
+WITH d AS ({TOPIC_DECODED_SQL}), t AS (SELECT * FROM d WHERE "timestamp" IS NOT NULL)
+SELECT 'empty' AS defect, (SELECT count(*) FROM d WHERE "timestamp" IS NULL AND defect = 'empty') AS messages
+UNION ALL SELECT 'not_object', (SELECT count(*) FROM d WHERE "timestamp" IS NULL AND defect = 'not_object')
+UNION ALL SELECT 'no_time', (SELECT count(*) FROM d WHERE "timestamp" IS NULL AND defect = 'no_time')
+UNION ALL SELECT 'null_user', (SELECT count(*) FROM t WHERE user_id IS NULL)
+UNION ALL SELECT 'null_value', (SELECT count(*) FROM t WHERE value IS NULL)
+UNION ALL SELECT 'nan_value', (SELECT count(*) FROM t WHERE isnan(value))
+UNION ALL SELECT 'clean', (SELECT count(*) FROM t WHERE user_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value))"""
+PRODUCER_RETRIES_SQL = """
+SELECT value, count(*) AS copies, min(ts) AS first_seen, max(ts) AS last_seen
+FROM (SELECT value, "partition", "offset", min(timezone('UTC', "timestamp")) AS ts FROM ad_messages
+      WHERE value IS NOT NULL AND octet_length(value) > 0 GROUP BY ALL)
+GROUP BY value HAVING count(*) >= 2"""
+ARRIVAL_LAGS_SQL = f"""
+WITH l AS (SELECT "partition", epoch_us(broker_ts) - epoch_us("timestamp") AS lag_us
+           FROM ({TOPIC_DECODED_SQL}) WHERE "timestamp" IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY lag_us) AS rn,
+             count(*) OVER (PARTITION BY "partition") AS n FROM l)
+SELECT "partition", count(*) AS events,
+       min(lag_us) FILTER (WHERE rn * 100 >= 50 * n) / 1e6 AS lag_p50_s,
+       min(lag_us) FILTER (WHERE rn * 100 >= 99 * n) / 1e6 AS lag_p99_s,
+       max(lag_us) / 1e6 AS lag_max_s,
+       count(*) FILTER (WHERE lag_us > 60000000) AS late_over_60s
+FROM r GROUP BY "partition" """
+LATE_DROPPED_ROWS_SQL = f"""
+WITH v AS (SELECT *, epoch_us("timestamp") AS et FROM ({TOPIC_DECODED_SQL}) WHERE "timestamp" IS NOT NULL),
+w AS (SELECT *, max(et) OVER (ORDER BY broker_ts, "partition", "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM v)
+SELECT "partition", "offset", user_id, "timestamp",
+       make_timestamp(et // 60000000 * 60000000 + 60000000) AS window_end,
+       make_timestamp(prior - 60000000) AS watermark
+FROM w WHERE prior IS NOT NULL AND et // 60000000 * 60000000 + 60000000 <= prior - 60000000"""
+
+
+def _topic_silver_sql(size_us: int, sums: bool = False) -> str:
+    extra = (
+        ", coalesce(sum(value) FILTER (WHERE NOT isnan(value)), 0.0) AS value_sum,"
+        " count(value) FILTER (WHERE NOT isnan(value)) AS value_count"
+        if sums
+        else ""
+    )
+    return f"""
+SELECT make_timestamp(epoch_us("timestamp") // {size_us} * {size_us}) AS window_start,
+       make_timestamp(epoch_us("timestamp") // {size_us} * {size_us} + {size_us}) AS window_end,
+       user_id, avg(value) AS avg_value, count(*) AS event_count{extra}
+FROM ({WINDOWABLE_EVENTS_SQL}) GROUP BY ALL"""
+
+
+TOPIC_SILVER_1M_SQL = _topic_silver_sql(60_000_000)
+TOPIC_SILVER_30S_SQL = _topic_silver_sql(30_000_000)
+TOPIC_SILVER_5M_SQL = _topic_silver_sql(300_000_000)
+TOPIC_SILVER_1D_SQL = _topic_silver_sql(86_400_000_000)
+TOPIC_SILVER_SUMS_1M_SQL = _topic_silver_sql(60_000_000, sums=True)
+TOPIC_GOLD_SQL = f"""
+SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
+FROM ({TOPIC_SILVER_1M_SQL}) GROUP BY user_id"""
+TOPIC_GOLD_TRUE_REVENUE_SQL = f"""
+SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events,
+       sum(value_sum) AS revenue, CAST(sum(value_count) AS BIGINT) AS priced_events,
+       CASE WHEN sum(value_count) <> 0 THEN sum(value_sum) / sum(value_count) END AS weighted_mean
+FROM ({TOPIC_SILVER_SUMS_1M_SQL}) GROUP BY user_id"""
+TOPIC_USER_REVENUE_SQL = f"""
+SELECT user_id, coalesce(sum(value) FILTER (WHERE NOT isnan(value)), 0.0) AS revenue,
+       count(value) FILTER (WHERE NOT isnan(value)) AS priced_events, count(*) AS events,
+       CASE WHEN count(value) FILTER (WHERE NOT isnan(value)) <> 0
+            THEN sum(value) FILTER (WHERE NOT isnan(value)) / count(value) FILTER (WHERE NOT isnan(value)) END
+           AS mean_value
+FROM ({WINDOWABLE_EVENTS_SQL}) GROUP BY user_id"""
+TOPIC_KPI_TOTALS_SQL = f"""
+SELECT coalesce(sum(CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END), 0.0) AS total_revenue,
+       '$' || printf('%.2f', coalesce(sum(CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END), 0.0))
+           AS revenue_text,
+       CAST(sum(total_events) AS BIGINT) AS total_events
+FROM ({TOPIC_GOLD_SQL}) HAVING count(*) > 0"""
+TOPIC_TOP_USERS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END
+                            DESC NULLS LAST, user_id ASC NULLS LAST) AS position,
+         user_id, total_revenue, total_events
+  FROM ({TOPIC_GOLD_SQL})) WHERE position <= 10"""
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM ad_messages) AS messages,
+       (SELECT count(*) FROM ({WINDOWABLE_EVENTS_SQL})) AS events,
+       (SELECT count(*) FROM silver_windows) AS silver_rows,
+       (SELECT count(*) FROM gold_users) AS gold_rows"""

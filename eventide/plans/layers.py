@@ -75,3 +75,42 @@ def silver_layout_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def gold_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Users stored more than once in gold."""
     return audits.gold_duplicate_users(gold_users_table(spark, folder))
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the jobs above.
+GOLD_ROLLUP_SQL = """
+SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
+FROM silver_windows GROUP BY user_id"""
+REPORT_TOTALS_SQL = """
+SELECT coalesce(sum(CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END), 0.0) AS total_revenue,
+       '$' || printf('%.2f', coalesce(sum(CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END), 0.0))
+           AS revenue_text,
+       CAST(sum(total_events) AS BIGINT) AS total_events
+FROM gold_users HAVING count(*) > 0"""
+REPORT_RANKING_SQL = """
+SELECT row_number() OVER (ORDER BY CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END
+                          DESC NULLS LAST, user_id ASC NULLS LAST) AS position,
+       user_id, total_revenue
+FROM gold_users"""
+REPORT_TABLE_SQL = "SELECT user_id, total_revenue, total_events FROM gold_users"
+REPORT_TOP_10_SQL = f"SELECT * FROM ({REPORT_RANKING_SQL}) WHERE position <= 10"
+SILVER_REPEATS_SQL = """
+SELECT window_start, window_end, user_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM (SELECT timezone('UTC', "window"."start") AS window_start, timezone('UTC', "window"."end") AS window_end,
+             user_id, avg_value, event_count, count(*) AS n
+      FROM silver_windows GROUP BY ALL)
+GROUP BY window_start, window_end, user_id HAVING sum(n) >= 2"""
+SILVER_LAYOUT_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT timezone('UTC', "window"."start") AS window_start, timezone('UTC', "window"."end") AS window_end,
+         user_id, avg_value, event_count,
+         CASE WHEN "window" IS NULL OR "window"."start" IS NULL OR "window"."end" IS NULL THEN 'null_window'
+              WHEN epoch_us("window"."end") - epoch_us("window"."start") <> 60000000 THEN 'bad_span'
+              WHEN epoch_us("window"."start") % 60000000 <> 0 THEN 'unaligned'
+              WHEN event_count IS NULL OR event_count < 1 THEN 'bad_count'
+              WHEN isnan(avg_value) THEN 'nan_avg' END AS reason
+  FROM silver_windows) WHERE reason IS NOT NULL"""
+GOLD_REPEATS_SQL = """
+SELECT user_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM (SELECT user_id, total_revenue, total_events, count(*) AS n FROM gold_users GROUP BY ALL)
+GROUP BY user_id HAVING sum(n) >= 2"""

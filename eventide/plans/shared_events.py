@@ -87,3 +87,45 @@ def events_as_messages(spark: SparkSession, folder: str) -> DataFrame:
 def events_codec_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Events encoded as messages and decoded again."""
     return publishing.decode_events(events_as_messages(spark, folder), carry=["event_id"])
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the jobs above.
+def _silver_sql(size_us: int) -> str:
+    return f"""
+SELECT make_timestamp(epoch_us(ts) // {size_us} * {size_us}) AS window_start,
+       make_timestamp(epoch_us(ts) // {size_us} * {size_us} + {size_us}) AS window_end,
+       user_id, avg(value) AS avg_value, count(*) AS event_count
+FROM events WHERE ts IS NOT NULL GROUP BY ALL"""
+
+
+def _gold_sql(size_us: int) -> str:
+    return f"""
+SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
+FROM ({_silver_sql(size_us)}) GROUP BY user_id"""
+
+
+EVENTS_SILVER_1M_SQL = _silver_sql(60_000_000)
+EVENTS_SILVER_30S_SQL = _silver_sql(30_000_000)
+EVENTS_SILVER_5M_SQL = _silver_sql(300_000_000)
+EVENTS_SILVER_1D_SQL = _silver_sql(86_400_000_000)
+EVENTS_DAILY_GOLD_SQL = _gold_sql(86_400_000_000)
+EVENTS_GOLD_RANKING_SQL = f"""
+SELECT row_number() OVER (ORDER BY CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END
+                          DESC NULLS LAST, user_id ASC NULLS LAST) AS position,
+       user_id, total_revenue, total_events
+FROM ({_gold_sql(60_000_000)})"""
+EVENTS_TOTALS_SQL = f"""
+SELECT coalesce(sum(CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END), 0.0) AS total_revenue,
+       '$' || printf('%.2f', coalesce(sum(CASE WHEN isnan(total_revenue) THEN NULL ELSE total_revenue END), 0.0))
+           AS revenue_text,
+       CAST(sum(total_events) AS BIGINT) AS total_events
+FROM ({_gold_sql(60_000_000)}) HAVING count(*) > 0"""
+EVENTS_LAYER_SIZES_SQL = f"""
+SELECT (SELECT count(*) FROM events) AS events,
+       (SELECT count(*) FROM ({EVENTS_SILVER_1M_SQL})) AS silver_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id FROM events WHERE ts IS NOT NULL)) AS gold_rows"""
+EVENTS_CODEC_ROUNDTRIP_SQL = """
+SELECT event_id,
+       CASE WHEN user_id BETWEEN -2147483648 AND 2147483647 THEN CAST(user_id AS INTEGER) END AS user_id,
+       value, ts AS timestamp
+FROM events"""
