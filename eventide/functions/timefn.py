@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
 def ntz_as_utc(ts_ntz: Column) -> Column:
-    """Read a zone-less timestamp as a UTC wall clock and return the instant."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts_ntz))
+    """Read a zone-less timestamp as a UTC wall clock and return the instant.
+
+    The wall-clock fields (seconds with their microseconds) are taken apart
+    and put together again in UTC, so the result does not depend on the
+    session time zone, also across daylight-saving changes.
+    """
+    return F.make_timestamp(
+        F.year(ts_ntz),
+        F.month(ts_ntz),
+        F.dayofmonth(ts_ntz),
+        F.hour(ts_ntz),
+        F.minute(ts_ntz),
+        F.date_part(F.lit("SECOND"), ts_ntz),
+        F.lit("UTC"),
+    )
 
 
 def micros(ts: Column) -> Column:
