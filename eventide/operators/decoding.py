@@ -29,10 +29,27 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
-    """Decoded messages that carry an event time; everything else is dropped."""
+    """Already decoded messages that carry an event time."""
     return decoded.where(F.col("timestamp").isNotNull())
 
 
+def _carried(keep: list[str]) -> list:
+    return [F.col(c).alias("broker_ts") if c == "timestamp" else F.col(c) for c in keep]
+
+
+def decode_windowable(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Decode messages and keep those with an event time, parsing each payload once.
+
+    A plain filter on the decoded time is pushed below the decoding
+    projection by the optimizer, which then parses every payload twice.
+    Emitting the decoded row from a generator over a zero-or-one element
+    array keeps a single parse per message. Works on tables and streams.
+    """
+    keep = ["partition", "offset"] if keep is None else keep
+    kept = F.filter(F.array(decode_payload(F.col("value"))), lambda e: e["timestamp"].isNotNull())
+    return messages.select(*_carried(keep), F.inline(kept))
+
+
 def with_defect_reason(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields and, for those without a time, a reason."""
     decoded = messages.select(
@@ -53,12 +70,17 @@ def quarantine(messages: DataFrame) -> DataFrame:
     """Messages the windowing would drop silently: (partition, offset, reason, value).
 
     The payload bytes are kept unchanged so the message can be replayed once
-    the producer is fixed.
+    the producer is fixed. As in :func:`decode_windowable`, the selection is a
+    generator so each payload is parsed once; the reason is worked out only
+    for the rows set aside.
     """
-    return (
-        with_defect_reason(messages)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "reason", "value")
+    untimed = F.filter(
+        F.array(F.struct(decode_payload(F.col("value"))["timestamp"].alias("t"))),
+        lambda r: r["t"].isNull(),
+    )
+    rows = messages.select("partition", "offset", "value", F.inline(untimed))
+    return rows.select(
+        "partition", "offset", defect_reason(F.col("value"), F.col("t")).alias("reason"), "value"
     )
 
 

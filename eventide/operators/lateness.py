@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timefn import duration_micros
-from eventide.operators.quantiles import nearest_rank
+from eventide.operators.quantiles import bucket_counts, ranks_from_buckets
 from eventide.workspace import cut_lineage
 
 ARRIVAL_ORDER = ["broker_ts", "partition", "offset"]
@@ -23,12 +23,20 @@ def arrival_lag_percentiles(valid: DataFrame) -> DataFrame:
     lags = valid.select(
         "partition", (F.unix_micros("broker_ts") - F.unix_micros("timestamp")).alias("lag_us")
     )
-    summary = lags.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.max("lag_us").alias("_max"),
-        F.count_if(F.col("lag_us") > 60_000_000).alias("late_over_60s"),
+    # The per-partition summary is folded out of the same bucket counts the
+    # percentiles start from, so the input is read twice in all, not three times.
+    buckets = bucket_counts(
+        lags,
+        ["partition"],
+        "lag_us",
+        extra=[F.max("lag_us").alias("_max"), F.count_if(F.col("lag_us") > 60_000_000).alias("_late")],
     )
-    pct = nearest_rank(lags, ["partition"], "lag_us", {"p50": 50, "p99": 99})
+    summary = buckets.groupBy("partition").agg(
+        F.sum("_c").cast("bigint").alias("events"),
+        F.max("_max").alias("_max"),
+        F.sum("_late").cast("bigint").alias("late_over_60s"),
+    )
+    pct = ranks_from_buckets(lags, buckets, ["partition"], "lag_us", {"p50": 50, "p99": 99})
     return summary.join(pct, "partition").select(
         "partition",
         "events",

@@ -14,45 +14,48 @@ with partial aggregation find the exact value instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def nearest_rank(
-    df: DataFrame,
+def bucket_counts(
+    rows: DataFrame, groups: list[str], value: str, fine_bits: int = 20, extra: list[Column] | None = None
+) -> DataFrame:
+    """Rows per (group, coarse bucket) as ``_c``, plus any ``extra`` aggregates per bucket."""
+    return rows.groupBy(*groups, F.shiftright(value, fine_bits).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_c"), *(extra or [])
+    )
+
+
+def ranks_from_buckets(
+    rows: DataFrame,
+    buckets: DataFrame,
     groups: list[str],
     value: str,
     percents: dict[str, int],
     fine_bits: int = 20,
 ) -> DataFrame:
-    """Per group, for each name -> p in ``percents``, the smallest value L with at
-    least p% of the group's values at most L. ``value`` must be integral.
+    """Per group, for each name -> p in ``percents``: the smallest value L such that
+    at least p% of the group's values are at most L (``buckets`` from :func:`bucket_counts`).
     """
-    rows = df.select(*groups, F.col(value).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
-    buckets = rows.groupBy(*groups, F.shiftright("_v", fine_bits).alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
     running = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*groups)
-    buckets = buckets.select(
-        *groups,
-        "_b",
-        F.sum("_c").over(running).alias("_hi"),
-        F.sum("_c").over(whole).alias("_n"),
-        "_c",
+    located = buckets.select(
+        *groups, "_b", "_c", F.sum("_c").over(running).alias("_hi"), F.sum("_c").over(whole).alias("_n")
     )
     wanted = F.explode(
         F.array(*[F.struct(F.lit(name).alias("_q"), F.lit(p).alias("_p")) for name, p in percents.items()])
     )
+    rank = F.ceil(F.col("_t._p") * F.col("_n") / F.lit(100)).cast("bigint")
     targets = (
-        buckets.select("*", wanted.alias("_t"))
-        .select("*", ((F.col("_t._p") * F.col("_n") + 99) / 100).cast("bigint").alias("_rank"))
+        located.select("*", wanted.alias("_t"))
+        .select("*", rank.alias("_rank"))
         .where((F.col("_hi") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_hi")))
         .select(*groups, "_b", F.col("_t._q").alias("_q"), (F.col("_rank") - (F.col("_hi") - F.col("_c"))).alias("_r"))
     )
-    # One target row per (group, percentile): small and bounded by groups x percentiles.
+    # One target row per (group, percentile): a broadcast bounded by groups x percentiles.
     fine = (
-        rows.withColumn("_b", F.shiftright("_v", fine_bits))
+        rows.select(*groups, F.col(value).alias("_v"), F.shiftright(value, fine_bits).alias("_b"))
         .join(F.broadcast(targets), [*groups, "_b"])
         .groupBy(*groups, "_q", "_r", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
@@ -64,3 +67,16 @@ def nearest_rank(
         .select(*groups, "_q", "_v")
     )
     return picked.groupBy(*groups).pivot("_q", list(percents)).agg(F.first("_v"))
+
+
+def nearest_rank(
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    percents: dict[str, int],
+    fine_bits: int = 20,
+) -> DataFrame:
+    """Exact nearest-rank percentiles of integral ``value`` per group (null values ignored)."""
+    rows = df.select(*groups, F.col(value).cast("bigint").alias(value)).where(F.col(value).isNotNull())
+    buckets = bucket_counts(rows, groups, value, fine_bits)
+    return ranks_from_buckets(rows, buckets, groups, value, percents, fine_bits)

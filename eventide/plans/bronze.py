@@ -27,7 +27,7 @@ def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def windowable_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages that carry an event time."""
-    return decoding.valid_events(decoded_messages(spark, folder))
+    return decoding.decode_windowable(topic_table(spark, folder))
 
 
 def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,17 +54,13 @@ def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_lags(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition, how late events reach the topic (exact p50, p99, max)."""
-    valid = decoding.valid_events(
-        decoding.decode_messages(topic_table(spark, folder), keep=["partition", "offset", "timestamp"])
-    )
+    valid = decoding.decode_windowable(topic_table(spark, folder), keep=["partition", "offset", "timestamp"])
     return lateness.arrival_lag_percentiles(valid)
 
 
 def late_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Events the default silver stream drops as late with one message per micro-batch."""
-    valid = decoding.valid_events(
-        decoding.decode_messages(topic_table(spark, folder), keep=["partition", "offset", "timestamp"])
-    )
+    valid = decoding.decode_windowable(topic_table(spark, folder), keep=["partition", "offset", "timestamp"])
     return lateness.late_rows(valid, window="1 minute", delay="1 minute")
 
 

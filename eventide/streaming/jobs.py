@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators.decoding import decode_messages, quarantine, valid_events
+from eventide.operators.decoding import decode_windowable, quarantine
 from eventide.operators.publishing import encode_events
 from eventide.operators.windows import window_metrics
 from eventide.schemas import DEFAULT, Profile
@@ -33,7 +33,7 @@ def silver_stream(events: DataFrame, profile: Profile = DEFAULT, key: str = "use
 
 def decoded_events(messages: DataFrame) -> DataFrame:
     """Topic messages decoded into events that carry a time."""
-    return valid_events(decode_messages(messages, keep=[]))
+    return decode_windowable(messages, keep=[])
 
 
 def run(spark: SparkSession, query, audit_path: str | None = None) -> list[tuple]:
@@ -109,7 +109,7 @@ def stream_decode(
     No aggregation and no watermark: late rows are kept.
     """
     rec = recorder(spark)
-    events = valid_events(decode_messages(messages))
+    events = decode_windowable(messages)
     query = start_file_sink(events, path, checkpoint, trigger=trigger)
     rec.follow(str(query.id))
     return run(spark, query)
