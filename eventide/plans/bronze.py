@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import decoding, lateness, report, rollup, windows
 from eventide.operators.audits import counts_row
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, spread
 from eventide.workspace import new_folder
 
 TOPIC = "ad_messages"
 
 
 def topic_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TOPIC)
+    """The topic table, spread over the cores when stored in too few pieces."""
+    return spread(read_table(spark, folder, TOPIC), ["partition", "offset"])
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,18 +24,30 @@ from eventide.workspace import new_folder
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return table_stream(spark, folder, "ad_messages")
+    return table_stream(spark, folder, "ad_messages", spread_keys=["partition", "offset"])
 
 
 def _events_stream(spark: SparkSession, folder: str) -> DataFrame:
     return typed_events(table_stream(spark, folder, "events", schema=SHARED_EVENTS_SCHEMA))
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a new stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _topic_silver(spark: SparkSession, folder: str, profile: Profile, sink: str) -> tuple[str, str]:
     silver = new_folder(spark, "silver")
     audit = new_folder(spark, "stream_audit")
     jobs.bronze_to_silver(
-        spark, _topic_stream(spark, folder), silver, new_folder(spark, "checkpoint"), profile, sink, audit_path=audit
+        spark,
+        _topic_stream(spark, folder),
+        silver,
+        new_folder(spark, "checkpoint"),
+        profile,
+        sink,
+        audit_path=audit,
+        partitions=_cores(spark),
     )
     return silver, audit
 
@@ -98,6 +110,7 @@ def topic_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         new_folder(spark, "checkpoint"),
         DEFAULT,
         "batch",
+        partitions=_cores(spark),
     )
     quarantine_query = jobs.start_quarantine(
         spark, _topic_stream(spark, folder), quarantine, new_folder(spark, "checkpoint")
@@ -143,7 +156,8 @@ def _events_silver(spark: SparkSession, folder: str) -> tuple[str, str]:
     silver = new_folder(spark, "silver")
     audit = new_folder(spark, "stream_audit")
     query = jobs.start_silver(
-        spark, _events_stream(spark, folder), silver, new_folder(spark, "checkpoint"), CLOUD, "file"
+        spark, _events_stream(spark, folder), silver, new_folder(spark, "checkpoint"), CLOUD, "file",
+        partitions=_cores(spark),
     )
     jobs.run(spark, query, audit)
     return silver, audit
@@ -188,6 +202,7 @@ def gold_refresh_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
         new_folder(spark, "checkpoint"),
         DEFAULT,
         "batch",
+        partitions=_cores(spark),
     )
     refresh_gold(spark, silver, gold, runs)
     jobs.run(spark, query)

@@ -52,3 +52,18 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """Gold: (user_id int, total_revenue, total_events)."""
     return read_layer(spark, path, GOLD_SCHEMA)
+
+
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it comes in fewer partitions.
+
+    Decoding is CPU-bound; a table stored as one large file (or row group) is
+    scanned by a single task. Then the rows are hash-partitioned on ``keys``
+    (round-robin without keys) into as many partitions as the cluster has
+    cores. A scan that already has that many partitions (any large input) is
+    returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)

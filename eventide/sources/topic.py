@@ -59,6 +59,16 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema=TOPIC_SCHEMA, **kwargs) -> DataFrame:
-    """The named table of a folder of tables, read as a stream."""
-    return file_stream(spark, folder, schema=schema, file_glob=f"{name}.parquet", **kwargs)
+def table_stream(
+    spark: SparkSession, folder: str, name: str, schema=TOPIC_SCHEMA, spread_keys: list[str] | None = None, **kwargs
+) -> DataFrame:
+    """The named table of a folder of tables, read as a stream.
+
+    A table stored as one file arrives as one partition per micro-batch;
+    ``spread_keys`` hash-partitions each micro-batch on those columns over
+    the cluster's cores so the decoding runs in parallel.
+    """
+    stream = file_stream(spark, folder, schema=schema, file_glob=f"{name}.parquet", **kwargs)
+    if spread_keys:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, *spread_keys)
+    return stream

@@ -9,6 +9,8 @@ runs until stopped.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators.decoding import decode_windowable, quarantine
@@ -48,6 +50,25 @@ def run(spark: SparkSession, query, audit_path: str | None = None) -> list[tuple
     return rows
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` state partitions, leaving the session as it was.
+
+    A streaming query copies the session settings when it starts, and its
+    first run fixes the number of state partitions in the checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if partitions is None:
+        yield
+        return
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_silver(
     spark: SparkSession,
     events: DataFrame,
@@ -58,17 +79,21 @@ def start_silver(
     trigger: dict | None = None,
     name: str | None = None,
     key: str = "user_id",
+    partitions: int | None = None,
 ):
     """Start the silver stream of an event stream into ``silver_path``.
 
     ``sink="batch"`` appends per micro-batch through ``foreachBatch`` (replay
     safe by batch id); ``sink="file"`` uses the streaming file sink. The rows
-    written per batch are observed for the audit.
+    written per batch are observed for the audit. ``partitions`` sets the
+    number of state partitions of a new checkpoint (default: the session's
+    shuffle partitions).
     """
     rec = recorder(spark)
     out = observe_output(silver_stream(events, profile, key=key))
     starter = start_batch_sink if sink == "batch" else start_file_sink
-    query = starter(out, silver_path, checkpoint, trigger=trigger, name=name)
+    with state_partitions(spark, partitions):
+        query = starter(out, silver_path, checkpoint, trigger=trigger, name=name)
     rec.follow(str(query.id))
     return query
 
@@ -83,10 +108,12 @@ def bronze_to_silver(
     trigger: dict | None = None,
     audit_path: str | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> list[tuple]:
     """Decode a topic stream and append its closed windows to silver; run to the end."""
     query = start_silver(
-        spark, decoded_events(messages), silver_path, checkpoint, profile, sink, trigger, name
+        spark, decoded_events(messages), silver_path, checkpoint, profile, sink, trigger, name,
+        partitions=partitions,
     )
     return run(spark, query, audit_path)
 
