@@ -120,15 +120,26 @@ def payload_defect_counts(messages: DataFrame) -> DataFrame:
 def resent_messages(messages: DataFrame) -> DataFrame:
     """Identical non-empty payloads found at two or more topic positions.
 
-    Two aggregations, both with map-side partial aggregation: first collapse
-    exact copies of a position, then count positions per payload. A payload
-    repeated at a huge number of positions therefore never sits whole in one
-    task.
+    Payloads compare byte for byte. To avoid shuffling every payload, a
+    first pass groups narrow rows (a 64-bit hash of the payload, partition,
+    offset) and keeps the hashes seen at two or more positions; only the
+    messages with such a hash (retries and collisions, a small share) are
+    then grouped by their exact bytes. Both passes combine partially on every
+    task, so a payload repeated at many positions never sits whole in one
+    task, and a hash collision only adds a candidate, never a wrong row.
     """
-    positions = (
-        messages.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-        .groupBy("value", "partition", "offset")
-        .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    nonempty = messages.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
+    hashed = nonempty.select(F.xxhash64("value").alias("_h"), "partition", "offset")
+    candidates = (
+        hashed.distinct()
+        .groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("_positions"))
+        .where(F.col("_positions") >= 2)
+        .select("_h")
+    )
+    repeated = nonempty.withColumn("_h", F.xxhash64("value")).join(candidates, "_h", "left_semi")
+    positions = repeated.groupBy("value", "partition", "offset").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
     return (
         positions.groupBy("value")

@@ -48,6 +48,7 @@ def _topic_silver(spark: SparkSession, folder: str, profile: Profile, sink: str)
         sink,
         audit_path=audit,
         partitions=_cores(spark),
+        state_store="rocksdb",
     )
     return silver, audit
 
@@ -111,6 +112,7 @@ def topic_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         DEFAULT,
         "batch",
         partitions=_cores(spark),
+        state_store="rocksdb",
     )
     quarantine_query = jobs.start_quarantine(
         spark, _topic_stream(spark, folder), quarantine, new_folder(spark, "checkpoint")
@@ -158,6 +160,7 @@ def _events_silver(spark: SparkSession, folder: str) -> tuple[str, str]:
     query = jobs.start_silver(
         spark, _events_stream(spark, folder), silver, new_folder(spark, "checkpoint"), CLOUD, "file",
         partitions=_cores(spark),
+        state_store="rocksdb",
     )
     jobs.run(spark, query, audit)
     return silver, audit
@@ -203,6 +206,7 @@ def gold_refresh_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
         DEFAULT,
         "batch",
         partitions=_cores(spark),
+        state_store="rocksdb",
     )
     refresh_gold(spark, silver, gold, runs)
     jobs.run(spark, query)

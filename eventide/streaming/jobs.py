@@ -50,23 +50,35 @@ def run(spark: SparkSession, query, audit_path: str | None = None) -> list[tuple
     return rows
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start queries with ``partitions`` state partitions, leaving the session as it was.
+def query_settings(spark: SparkSession, partitions: int | None = None, state_store: str | None = None):
+    """Start queries with their own state settings, leaving the session as it was.
 
     A streaming query copies the session settings when it starts, and its
     first run fixes the number of state partitions in the checkpoint.
+    ``state_store="rocksdb"`` keeps window state in RocksDB on local disk
+    (with changelog checkpoints) instead of on the JVM heap, for large state.
     """
-    key = "spark.sql.shuffle.partitions"
-    if partitions is None:
-        yield
-        return
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    wanted = {}
+    if partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    if state_store == "rocksdb":
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+        wanted["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_silver(
@@ -80,6 +92,7 @@ def start_silver(
     name: str | None = None,
     key: str = "user_id",
     partitions: int | None = None,
+    state_store: str | None = None,
 ):
     """Start the silver stream of an event stream into ``silver_path``.
 
@@ -87,12 +100,12 @@ def start_silver(
     safe by batch id); ``sink="file"`` uses the streaming file sink. The rows
     written per batch are observed for the audit. ``partitions`` sets the
     number of state partitions of a new checkpoint (default: the session's
-    shuffle partitions).
+    shuffle partitions); ``state_store="rocksdb"`` keeps the state in RocksDB.
     """
     rec = recorder(spark)
     out = observe_output(silver_stream(events, profile, key=key))
     starter = start_batch_sink if sink == "batch" else start_file_sink
-    with state_partitions(spark, partitions):
+    with query_settings(spark, partitions, state_store):
         query = starter(out, silver_path, checkpoint, trigger=trigger, name=name)
     rec.follow(str(query.id))
     return query
@@ -109,11 +122,13 @@ def bronze_to_silver(
     audit_path: str | None = None,
     name: str | None = None,
     partitions: int | None = None,
+    state_store: str | None = None,
 ) -> list[tuple]:
     """Decode a topic stream and append its closed windows to silver; run to the end."""
     query = start_silver(
         spark, decoded_events(messages), silver_path, checkpoint, profile, sink, trigger, name,
         partitions=partitions,
+        state_store=state_store,
     )
     return run(spark, query, audit_path)
 
