@@ -94,3 +94,44 @@ def late_rows(valid: DataFrame, window: str = "1 minute", delay: str = "1 minute
         F.timestamp_micros(window_end_us).alias("window_end"),
         F.timestamp_micros(wm_us).alias("watermark"),
     )
+
+
+# Candidate watermark delays compared by late_rows_by_delay.
+CANDIDATE_DELAYS = ["30 seconds", "1 minute", "2 minutes", "5 minutes", "10 minutes", "30 minutes", "1 hour"]
+
+
+def late_rows_by_delay(
+    valid: DataFrame, window: str = "1 minute", delays: list[str] | None = None
+) -> DataFrame:
+    """For each candidate watermark delay, how many events a stream would drop as late.
+
+    The same worst case as :func:`late_rows` (every message its own
+    micro-batch), computed once for all delays: one running maximum, then one
+    aggregation with a conditional count per delay. Counts never grow as the
+    delay grows.
+    """
+    delays = delays or CANDIDATE_DELAYS
+    size = duration_micros(window)
+    rows = prior_max(valid.withColumn("_et", F.unix_micros("timestamp")), ARRIVAL_ORDER, "_et", "_prior")
+    window_end_us = F.col("_et") - F.pmod(F.col("_et"), F.lit(size)) + F.lit(size)
+    counts = rows.agg(
+        F.count(F.lit(1)).alias("events"),
+        *[
+            F.count_if(F.col("_prior").isNotNull() & (window_end_us <= F.col("_prior") - F.lit(duration_micros(d)))).alias(
+                f"_d{i}"
+            )
+            for i, d in enumerate(delays)
+        ],
+    )
+    cells = F.array(
+        *[
+            F.struct(F.lit(duration_micros(d) / 1e6).alias("delay_s"), F.col(f"_d{i}").alias("late_rows"))
+            for i, d in enumerate(delays)
+        ]
+    )
+    return counts.select("events", F.explode(cells).alias("_c")).select(
+        "_c.delay_s",
+        "_c.late_rows",
+        "events",
+        F.when(F.col("events") > 0, F.col("_c.late_rows") / F.col("events")).alias("late_share"),
+    )

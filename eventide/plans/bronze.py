@@ -65,6 +65,12 @@ def late_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_rows(valid, window="1 minute", delay="1 minute")
 
 
+def late_rows_per_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events each candidate watermark delay would drop with one-minute windows."""
+    valid = decoding.decode_windowable(topic_table(spark, folder), keep=["partition", "offset", "timestamp"])
+    return lateness.late_rows_by_delay(valid, window="1 minute")
+
+
 def _topic_windows(spark: SparkSession, folder: str, size: str, with_sums: bool = False) -> DataFrame:
     return windows.flat_windows(
         windows.window_metrics(windowable_events(spark, folder), window=size, with_sums=with_sums)
@@ -194,6 +200,19 @@ SELECT "partition", count(*) AS events,
        max(lag_us) / 1e6 AS lag_max_s,
        count(*) FILTER (WHERE lag_us > 60000000) AS late_over_60s
 FROM r GROUP BY "partition" """
+LATE_ROWS_PER_DELAY_SQL = f"""
+WITH v AS (SELECT *, epoch_us("timestamp") AS et FROM ({TOPIC_DECODED_SQL}) WHERE "timestamp" IS NOT NULL),
+w AS (SELECT et // 60000000 * 60000000 + 60000000 AS wend,
+             max(et) OVER (ORDER BY broker_ts, "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM v),
+d AS (SELECT * FROM (VALUES (30), (60), (120), (300), (600), (1800), (3600)) AS t(s))
+SELECT CAST(d.s AS DOUBLE) AS delay_s,
+       (SELECT count(*) FROM w WHERE prior IS NOT NULL AND wend <= prior - d.s * CAST(1000000 AS BIGINT)) AS late_rows,
+       (SELECT count(*) FROM w) AS events,
+       CASE WHEN (SELECT count(*) FROM w) > 0
+            THEN (SELECT count(*) FROM w WHERE prior IS NOT NULL AND wend <= prior - d.s * CAST(1000000 AS BIGINT))
+                 / (SELECT count(*) FROM w) END AS late_share
+FROM d"""
 LATE_DROPPED_ROWS_SQL = f"""
 WITH v AS (SELECT *, epoch_us("timestamp") AS et FROM ({TOPIC_DECODED_SQL}) WHERE "timestamp" IS NOT NULL),
 w AS (SELECT *, max(et) OVER (ORDER BY broker_ts, "partition", "offset"
