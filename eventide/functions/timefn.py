@@ -48,3 +48,22 @@ def duration_micros(text: str) -> int:
     if unit not in scale:
         raise ValueError(f"not a fixed duration: {text!r}")
     return int(float(amount) * scale[unit])
+
+
+def event_time(column: Column, data_type) -> Column:
+    """An event-time column as TIMESTAMP, whatever it arrives as.
+
+    Text is parsed leniently (ISO-8601 with or without offset; zone-less text
+    in the session time zone); text that is not a time becomes null instead
+    of failing the job. Zone-less timestamps are read as UTC wall clocks;
+    timestamps pass through unchanged, so no conversion is planned for them.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, T.TimestampType):
+        return column
+    if isinstance(data_type, T.TimestampNTZType):
+        return ntz_as_utc(column)
+    if isinstance(data_type, T.StringType):
+        return F.try_to_timestamp(column)
+    return column.cast("timestamp")

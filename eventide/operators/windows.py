@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.timefn import event_time
+
 
 def window_metrics(
     events: DataFrame,
@@ -51,3 +53,8 @@ def flat_windows(silver: DataFrame) -> DataFrame:
     return silver.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *rest
     )
+
+
+def with_event_time(events: DataFrame, time: str = "timestamp") -> DataFrame:
+    """``events`` with ``time`` converted to TIMESTAMP (text parsed, null when not a time)."""
+    return events.withColumn(time, event_time(F.col(time), events.schema[time].dataType))

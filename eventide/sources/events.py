@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventide.functions.timefn import ntz_as_utc
+from eventide.functions.timefn import event_time
 
 
 def typed_events(events: DataFrame) -> DataFrame:
@@ -15,9 +14,7 @@ def typed_events(events: DataFrame) -> DataFrame:
     ``ts`` is read as a UTC wall clock whatever its zone-less type; user_id
     stays a bigint. Works on tables and streams alike.
     """
-    ts_type = events.schema["ts"].dataType
-    ts = F.col("ts")
-    timestamp = ntz_as_utc(ts) if isinstance(ts_type, T.TimestampNTZType) else ts.cast("timestamp")
+    timestamp = event_time(F.col("ts"), events.schema["ts"].dataType)
     return events.select(
         F.col("event_id"),
         F.col("user_id").cast("bigint").alias("user_id"),

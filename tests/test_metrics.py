@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.report import kpi_totals, ranking, top_users
 from eventide.operators.rollup import user_rollup, user_rollup_with_revenue, user_revenue
-from eventide.operators.windows import flat_windows, window_metrics
+from eventide.operators.windows import flat_windows, window_metrics, with_event_time
 from eventide.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 
 
@@ -16,10 +16,12 @@ def t(text):
 
 
 def test_two_events_one_minute_window(spark):
-    df = spark.createDataFrame(
-        [("2026-01-01 10:00:00", 1, 10.0), ("2026-01-01 10:00:30", 1, 20.0)],
-        "timestamp string, user_id bigint, value double",
-    ).withColumn("timestamp", F.to_timestamp("timestamp"))
+    df = with_event_time(
+        spark.createDataFrame(
+            [("2026-01-01 10:00:00", 1, 10.0), ("2026-01-01 10:00:30", 1, 20.0), ("not a time", 1, 99.0)],
+            "timestamp string, user_id bigint, value double",
+        )
+    )
     one = flat_windows(window_metrics(df, "1 minute")).collect()
     assert [(r.window_start, r.window_end, r.user_id, r.avg_value, r.event_count) for r in one] == [
         (t("10:00:00"), t("10:01:00"), 1, 15.0, 2)
