@@ -12,13 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.schemas import TOPIC_SCHEMA
 
 
-def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
-    """Options of the Kafka source: a new query starts at the latest offsets."""
-    return {
+def kafka_options(
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> dict[str, str]:
+    """Options of the Kafka source: a new query starts at the latest offsets.
+
+    ``max_offsets_per_trigger`` bounds the rows of one micro-batch;
+    ``min_partitions`` splits large topic partitions into more Spark tasks, so
+    decoding is not limited to one task per topic partition.
+    """
+    options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
     }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
 
 
 def object_store_conf(
