@@ -69,6 +69,8 @@ class ProgressRecorder(StreamingQueryListener):
         written = observed["rows"] if observed is not None else p.sink.numOutputRows
         states = p.stateOperators or []
         durations = p.durationMs or {}
+        with self._lock:
+            first_of_run = not any(r[1] == str(p.runId) for r in self._rows[qid])
         row = (
             qid,
             str(p.runId),
@@ -76,7 +78,7 @@ class ProgressRecorder(StreamingQueryListener):
             int(p.batchId),
             _instant(p.timestamp),
             int(p.numInputRows),
-            None if p.batchId == 0 else float(p.inputRowsPerSecond),
+            None if first_of_run else float(p.inputRowsPerSecond),
             float(p.processedRowsPerSecond),
             int(durations.get("triggerExecution", 0)),
             int(durations["addBatch"]) if "addBatch" in durations else None,

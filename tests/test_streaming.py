@@ -130,3 +130,23 @@ def test_stream_equals_batch_on_closed_windows(spark, data_dir):
     as_rows = [(r.window.start, r.user_id, r.avg_value, r.event_count) for r in streamed.collect()]
     expected = [(r.window_start, r.user_id, r.avg_value, r.event_count) for r in closed.collect()]
     assert_same(as_rows, expected)
+
+
+def test_audit_rows_feed_the_run_summary(spark, scratch):
+    from eventide.operators.progress import run_summary
+    from eventide.schemas import PROGRESS_SCHEMA
+    from eventide.sources.tables import read_layer
+
+    staging = os.path.join(scratch, "in")
+    os.makedirs(staging)
+    for i, rows in enumerate(BATCHES):
+        _write_batch(staging, i, rows)
+    audit = os.path.join(scratch, "audit")
+    events = file_stream(spark, staging, schema=EVENT_FILE_SCHEMA, max_files_per_trigger=1)
+    query = jobs.start_silver(spark, events, os.path.join(scratch, "silver"), os.path.join(scratch, "cp"))
+    jobs.run(spark, query, audit)
+    summary = run_summary(read_layer(spark, audit, PROGRESS_SCHEMA)).collect()
+    assert len(summary) == 1
+    row = summary[0]
+    assert (row.input_rows, row.output_rows, row.dropped_late) == (9, 4, 1)
+    assert row.batches == 7 and row.no_data_batches == 1
