@@ -68,3 +68,13 @@ SELECT query_id, batch_id, count(*) AS runs, timezone('UTC', min(trigger_ts)) AS
        timezone('UTC', max(trigger_ts)) AS last_trigger_ts,
        CAST(sum(num_input_rows) AS BIGINT) AS input_rows
 FROM {_REPORTS} GROUP BY query_id, batch_id HAVING count(*) >= 2"""
+RESUME_OFFSETS_SQL = f"""
+WITH ranked AS (SELECT query_id, sources_json,
+                       row_number() OVER (PARTITION BY query_id ORDER BY batch_id DESC, trigger_ts DESC) AS rn
+                FROM {_REPORTS}),
+src AS (SELECT query_id, unnest(CAST(sources_json AS JSON[])) AS src FROM ranked WHERE rn = 1),
+ends AS (SELECT query_id, src -> '$.endOffset' AS e FROM src WHERE json_type(src, '$.endOffset') = 'OBJECT'),
+topics AS (SELECT query_id, e, unnest(json_keys(e)) AS topic FROM ends),
+parts AS (SELECT query_id, topic, e -> ('$."' || topic || '"') AS p FROM topics)
+SELECT query_id, topic, CAST(k AS INTEGER) AS "partition", CAST(p ->> ('$."' || k || '"') AS BIGINT) AS end_offset
+FROM (SELECT *, unnest(json_keys(p)) AS k FROM parts)"""

@@ -129,3 +129,15 @@ SELECT event_id,
        CASE WHEN user_id BETWEEN -2147483648 AND 2147483647 THEN CAST(user_id AS INTEGER) END AS user_id,
        value, ts AS timestamp
 FROM events"""
+EVENTS_AS_MESSAGES_SQL = """
+SELECT event_id, CAST(NULL AS BLOB) AS "key",
+       encode('{' || concat_ws(',',
+         CASE WHEN user_id IS NOT NULL THEN '"user_id":' || CAST(user_id AS VARCHAR) END,
+         CASE WHEN value IS NULL THEN NULL
+              WHEN isnan(value) THEN '"value":"NaN"'
+              WHEN value = 'Infinity'::DOUBLE THEN '"value":"Infinity"'
+              WHEN value = '-Infinity'::DOUBLE THEN '"value":"-Infinity"'
+              ELSE '"value":' || CAST(value AS VARCHAR) END,
+         CASE WHEN ts IS NOT NULL THEN '"timestamp":"' || strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00"' END)
+       || '}') AS value
+FROM events"""
