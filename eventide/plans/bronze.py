@@ -274,3 +274,9 @@ SELECT (SELECT count(*) FROM ad_messages) AS messages,
        (SELECT count(*) FROM ({WINDOWABLE_EVENTS_SQL})) AS events,
        (SELECT count(*) FROM silver_windows) AS silver_rows,
        (SELECT count(*) FROM gold_users) AS gold_rows"""
+TOPIC_STREAM_GOLD_SQL = f"""
+WITH silver AS ({TOPIC_SILVER_1M_SQL})
+SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
+FROM silver
+WHERE epoch_us(window_end) <= (SELECT epoch_us(max("timestamp")) - 60000000 FROM ({WINDOWABLE_EVENTS_SQL}))
+GROUP BY user_id"""

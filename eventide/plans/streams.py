@@ -212,3 +212,23 @@ def gold_refresh_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run(spark, query)
     refresh_gold(spark, silver, gold, runs)
     return read_gold(spark, gold)
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the jobs above,
+# exact when event times arrive in order: gold over the windows the final
+# watermark closed.
+EVENTS_STREAM_GOLD_SQL = """
+WITH silver AS (
+  SELECT epoch_us(ts) // 300000000 * 300000000 + 300000000 AS window_end_us, user_id,
+         avg(value) AS avg_value, count(*) AS event_count
+  FROM events WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
+FROM silver WHERE window_end_us <= (SELECT epoch_us(max(ts)) - 600000000 FROM events)
+GROUP BY user_id"""
+EVENTS_STREAM_AUDIT_SQL = """
+WITH silver AS (
+  SELECT epoch_us(ts) // 300000000 * 300000000 + 300000000 AS window_end_us, user_id
+  FROM events WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT (SELECT count(*) FROM events) AS input_rows,
+       (SELECT count(*) FROM silver
+        WHERE window_end_us <= (SELECT epoch_us(max(ts)) - 600000000 FROM events)) AS output_rows"""
