@@ -80,11 +80,23 @@ def table_stream(
 ) -> DataFrame:
     """The named table of a folder of tables, read as a stream.
 
-    A table stored as one file arrives as one partition per micro-batch;
-    ``spread_keys`` hash-partitions each micro-batch on those columns over
-    the cluster's cores so the decoding runs in parallel.
+    A table stored in fewer files than the cluster has cores arrives in as
+    few partitions per micro-batch; then ``spread_keys`` hash-partitions each
+    micro-batch on those columns over the cores so the decoding runs in
+    parallel. A table in many files is read as it is, with no shuffle.
     """
-    stream = file_stream(spark, folder, schema=schema, file_glob=f"{name}.parquet", **kwargs)
-    if spread_keys:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism, *spread_keys)
+    pattern = f"{name}.parquet"
+    stream = file_stream(spark, folder, schema=schema, file_glob=pattern, **kwargs)
+    cores = spark.sparkContext.defaultParallelism
+    if spread_keys and _file_count(spark, folder, pattern) < cores:
+        stream = stream.repartition(cores, *spread_keys)
     return stream
+
+
+def _file_count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """Files in ``folder`` whose names match ``pattern`` (a Hadoop glob)."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(glob)
+    return 0 if found is None else len(found)

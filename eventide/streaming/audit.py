@@ -46,6 +46,7 @@ class ProgressRecorder(StreamingQueryListener):
     def __init__(self) -> None:
         self._rows: dict[str, list[tuple]] = {}
         self._done: dict[str, threading.Event] = {}
+        self._runs: set[str] = set()
         self._lock = threading.Lock()
 
     def follow(self, query_id: str) -> None:
@@ -70,7 +71,8 @@ class ProgressRecorder(StreamingQueryListener):
         states = p.stateOperators or []
         durations = p.durationMs or {}
         with self._lock:
-            first_of_run = not any(r[1] == str(p.runId) for r in self._rows[qid])
+            first_of_run = str(p.runId) not in self._runs
+            self._runs.add(str(p.runId))
         row = (
             qid,
             str(p.runId),
@@ -101,8 +103,15 @@ class ProgressRecorder(StreamingQueryListener):
     def wait(self, query_id: str, timeout: float = 60.0) -> list[tuple]:
         """The reports of a finished query, once its end has been delivered."""
         self._done[query_id].wait(timeout)
+        return self.drain(query_id)
+
+    def drain(self, query_id: str) -> list[tuple]:
+        """Take the reports collected so far; a long-running query's audit is
+        appended in pieces this way instead of growing in driver memory."""
         with self._lock:
-            return list(self._rows[query_id])
+            rows = self._rows.get(query_id, [])
+            self._rows[query_id] = []
+            return rows
 
 
 _RECORDERS: dict[int, ProgressRecorder] = {}
@@ -118,11 +127,15 @@ def recorder(spark: SparkSession) -> ProgressRecorder:
     return _RECORDERS[key]
 
 
-def write_audit(spark: SparkSession, rows: list[tuple], path: str) -> DataFrame:
-    """Append per-batch audit rows to the audit table folder and return them."""
-    df = spark.createDataFrame(rows, PROGRESS_SCHEMA)
-    df.coalesce(1).write.mode("append").parquet(path)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+def write_audit(spark: SparkSession, rows: list[tuple], path: str) -> None:
+    """Append per-batch audit rows (small metadata, one row per micro-batch) to the audit folder."""
+    if rows:
+        spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def flush_audit(spark: SparkSession, query, path: str) -> None:
+    """Append the reports a running query produced since the last flush."""
+    write_audit(spark, recorder(spark).drain(str(query.id)), path)
 
 
 def audit_totals(audit: DataFrame) -> DataFrame:

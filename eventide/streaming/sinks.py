@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def batch_folder_sink(path: str) -> Callable[[DataFrame, int], None]:
+def batch_folder_sink(path: str, rows_per_file: int = 2_000_000) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler appending each micro-batch to ``path``, replay-safe.
 
     Each batch goes to its own ``batch_id=<id>`` sub-folder, written with
     overwrite, so a batch delivered twice after a restart leaves one copy. An
     empty batch writes no file. The batch is cached and counted in full before
-    the write, so its stateful plan runs once.
+    the write, so its stateful plan runs once; the count also sets the number
+    of files (about ``rows_per_file`` rows each, merged without a shuffle),
+    so small batches do not leave one small file per state partition.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()
         try:
-            if cached.count() > 0:
-                cached.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            rows = cached.count()
+            if rows > 0:
+                files = max(1, -(-rows // rows_per_file))
+                cached.coalesce(files).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         finally:
             cached.unpersist()
 
