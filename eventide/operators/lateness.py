@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timefn import duration_micros
@@ -135,3 +135,40 @@ def late_rows_by_delay(
         "events",
         F.when(F.col("events") > 0, F.col("_c.late_rows") / F.col("events")).alias("late_share"),
     )
+
+
+def dropped_rows(
+    valid: DataFrame,
+    silver: DataFrame,
+    final_watermark: Column,
+    window: str = "1 minute",
+    key: str = "user_id",
+) -> DataFrame:
+    """The exact input rows a finished silver stream dropped as late.
+
+    The watermark only rises, so once a window is behind it every later
+    arrival for that window is dropped and every earlier one was kept: the
+    kept rows of a (window, key) are a prefix in arrival order, as long as
+    the emitted event_count. Rows of windows closed by the final watermark
+    that rank after that count (all of them, if the window was never
+    emitted) were dropped. Windows still open at the end dropped nothing.
+    Needs only the stream's input and output, and partitions the ranking by
+    (window, key), whose size is bounded by one window of traffic.
+    """
+    size = duration_micros(window)
+    rows = valid.withColumn("_end_us", F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(size)) + F.lit(size))
+    closed = rows.where(F.col("_end_us") <= F.unix_micros(final_watermark))
+    emitted = silver.select(
+        F.unix_micros(F.col("window.end")).alias("_end_us"), F.col(key).alias("_key"), F.col("event_count").alias("_kept")
+    ).groupBy("_end_us", "_key").agg(F.sum("_kept").alias("_kept"))
+    arrival = Window.partitionBy("_end_us", key).orderBy(*ARRIVAL_ORDER)
+    joined = closed.join(
+        emitted,
+        (closed["_end_us"] == emitted["_end_us"]) & closed[key].eqNullSafe(emitted["_key"]),
+        "left",
+    ).drop(emitted["_end_us"])
+    return (
+        joined.withColumn("_rank", F.row_number().over(arrival))
+        .where(F.col("_rank") > F.coalesce(F.col("_kept"), F.lit(0)))
+        .select("partition", "offset", key, "timestamp", F.timestamp_micros("_end_us").alias("window_end"))
+    )

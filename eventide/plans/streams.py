@@ -10,13 +10,16 @@ allows. Output and checkpoint folders are new for every run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.decoding import decode_windowable
+from eventide.operators.lateness import dropped_rows
 from eventide.operators.rollup import user_rollup
 from eventide.plans.gold_job import refresh_gold, write_gold
 from eventide.schemas import CLOUD, CONTAINER, DEFAULT, PROGRESS_SCHEMA, SHARED_EVENTS_SCHEMA, SILVER_SCHEMA, Profile
 from eventide.sources.events import typed_events
-from eventide.sources.tables import read_gold, read_layer, read_silver, table_path
+from eventide.sources.tables import read_gold, read_layer, read_silver, read_table, table_path
 from eventide.sources.topic import table_stream
 from eventide.streaming import jobs
 from eventide.streaming.audit import audit_totals
@@ -71,6 +74,19 @@ def topic_silver_stream_container(spark: SparkSession, folder: str) -> DataFrame
     return read_silver(spark, silver)
 
 
+def topic_stream_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact rows one run of the topic-to-silver stream dropped as late.
+
+    Derived from the run's input and its emitted silver (see
+    :func:`eventide.operators.lateness.dropped_rows`); the final watermark is
+    the one in force for the run's last micro-batch.
+    """
+    silver, audit = _topic_silver(spark, folder, DEFAULT, "batch")
+    final = read_layer(spark, audit, PROGRESS_SCHEMA).agg(F.max("watermark")).first()[0]
+    valid = decode_windowable(read_table(spark, folder, "ad_messages"), keep=["partition", "offset", "timestamp"])
+    return dropped_rows(valid, read_silver(spark, silver), F.lit(final).cast("timestamp"), DEFAULT.window)
+
+
 def topic_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One run of the topic-to-silver stream: rows read, silver rows written, micro-batches."""
     _, audit = _topic_silver(spark, folder, DEFAULT, "batch")

@@ -150,3 +150,28 @@ def test_audit_rows_feed_the_run_summary(spark, scratch):
     row = summary[0]
     assert (row.input_rows, row.output_rows, row.dropped_late) == (9, 4, 1)
     assert row.batches == 7 and row.no_data_batches == 1
+
+
+def test_dropped_rows_are_exactly_the_late_arrivals(spark, scratch):
+    from eventide.operators.lateness import dropped_rows
+    from eventide.schemas import PROGRESS_SCHEMA
+    from eventide.sources.tables import read_layer
+
+    staging = os.path.join(scratch, "in")
+    os.makedirs(staging)
+    for i, rows in enumerate(BATCHES):
+        _write_batch(staging, i, rows)
+    silver, audit = os.path.join(scratch, "silver"), os.path.join(scratch, "audit")
+    events = file_stream(spark, staging, schema=EVENT_FILE_SCHEMA, max_files_per_trigger=1)
+    jobs.run(spark, jobs.start_silver(spark, events, silver, os.path.join(scratch, "cp")), audit)
+    arrivals = [
+        (t(f"11:00:0{batch}"), 0, batch * 10 + n, user, t(when), value)
+        for batch, rows in enumerate(BATCHES)
+        for n, (when, user, value) in enumerate(rows)
+    ]
+    valid = spark.createDataFrame(
+        arrivals, "broker_ts timestamp, partition int, offset bigint, user_id int, timestamp timestamp, value double"
+    )
+    final = read_layer(spark, audit, PROGRESS_SCHEMA).agg(F.max("watermark")).first()[0]
+    got = dropped_rows(valid, read_silver(spark, silver), F.lit(final).cast("timestamp")).collect()
+    assert [(r.offset, r.user_id, r.timestamp) for r in got] == [(50, 1, t("10:00:55"))]
