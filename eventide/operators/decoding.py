@@ -84,6 +84,16 @@ def quarantine(messages: DataFrame) -> DataFrame:
     )
 
 
+def set_aside(messages: DataFrame, quarantine_path: str, keep: list[str] | None = None) -> DataFrame:
+    """Append the messages without a usable time to ``quarantine_path``; return the others decoded.
+
+    The windowable messages pass on unchanged (as :func:`decode_windowable`),
+    so nothing the windowing would have dropped is lost silently.
+    """
+    quarantine(messages).write.mode("append").parquet(quarantine_path)
+    return decode_windowable(messages, keep)
+
+
 DEFECT_KINDS = [EMPTY, NOT_OBJECT, NO_TIME, "null_user", "null_value", "nan_value", "clean"]
 
 

@@ -39,7 +39,7 @@ def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
     :func:`windowable_events`.
     """
     path = new_folder(spark, "quarantine")
-    decoding.quarantine(topic_table(spark, folder)).write.parquet(path)
+    decoding.set_aside(topic_table(spark, folder), path)
     return spark.read.parquet(path)
 
 

@@ -155,3 +155,13 @@ def test_encode_decode_roundtrip(spark, session_zone):
             assert got.timestamp == ts
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_set_aside_writes_quarantine_and_passes_the_rest(spark, data_dir, scratch):
+    from eventide.operators.decoding import set_aside
+
+    messages = spark.read.parquet(f"{data_dir}/odd/ad_messages.parquet")
+    kept = set_aside(messages, f"{scratch}/quarantine")
+    set_aside_rows = spark.read.parquet(f"{scratch}/quarantine").count()
+    assert kept.count() + set_aside_rows == messages.count()
+    assert kept.where("timestamp IS NULL").count() == 0
