@@ -78,7 +78,8 @@ def late_rows(valid: DataFrame, window: str = "1 minute", delay: str = "1 minute
     latest event time among all earlier rows minus ``delay``; the row is late
     when the end of its epoch-aligned window is at or before that watermark.
     Rows with no earlier event are never late. This is the most any batching
-    can drop: larger micro-batches see older watermarks.
+    can drop: larger micro-batches see older watermarks, and a running stream
+    judges lateness against the watermark one micro-batch older still.
     """
     size = duration_micros(window)
     delay_us = duration_micros(delay)
@@ -146,8 +147,9 @@ def dropped_rows(
 ) -> DataFrame:
     """The exact input rows a finished silver stream dropped as late.
 
-    The watermark only rises, so once a window is behind it every later
-    arrival for that window is dropped and every earlier one was kept: the
+    The lateness threshold (a watermark) only rises, so once a window is
+    behind it every later arrival for that window is dropped and every
+    earlier one was kept: the
     kept rows of a (window, key) are a prefix in arrival order, as long as
     the emitted event_count. Rows of windows closed by the final watermark
     that rank after that count (all of them, if the window was never

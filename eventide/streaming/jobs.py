@@ -24,9 +24,11 @@ from eventide.streaming.sinks import start_batch_sink, start_file_sink
 def silver_stream(events: DataFrame, profile: Profile = DEFAULT, key: str = "user_id") -> DataFrame:
     """Watermarked tumbling-window metrics of an event stream, in silver layout.
 
-    A row whose window ends at or before the watermark in force for its
-    micro-batch (latest event time of earlier batches minus the delay) is
-    dropped; a window is emitted once, when the watermark reaches its end.
+    The watermark in force for a micro-batch is the latest event time of the
+    earlier batches minus the delay. A window is emitted once, when that
+    watermark reaches its end. Spark judges lateness one batch behind: a row
+    is dropped when its window ended at or before the watermark of the
+    previous micro-batch.
     """
     return window_metrics(events, window=profile.window, delay=profile.delay, key=key).select(
         "window", key, "avg_value", "event_count"
