@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from eventide.functions.codec import EMPTY, NO_TIME, NOT_OBJECT, decode_payload, defect_reason
 
-DECODED_COLUMNS = ["partition", "offset", "user_id", "value", "timestamp"]
+
+def _carried(keep: list[str]) -> list:
+    """Topic columns to carry beside the decoded fields; the broker time becomes broker_ts."""
+    return [F.col(c).alias("broker_ts") if c == "timestamp" else F.col(c) for c in keep]
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -18,8 +21,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     ``broker_ts`` so it does not clash with the event time.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    carried = [F.col(c).alias("broker_ts") if c == "timestamp" else F.col(c) for c in keep]
-    decoded = messages.select(*carried, decode_payload(F.col("value")).alias("_event"))
+    decoded = messages.select(*_carried(keep), decode_payload(F.col("value")).alias("_event"))
     return decoded.select(
         *[c if c != "timestamp" else "broker_ts" for c in keep],
         F.col("_event.user_id").alias("user_id"),
@@ -33,10 +35,6 @@ def valid_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("timestamp").isNotNull())
 
 
-def _carried(keep: list[str]) -> list:
-    return [F.col(c).alias("broker_ts") if c == "timestamp" else F.col(c) for c in keep]
-
-
 def decode_windowable(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode messages and keep those with an event time, parsing each payload once.
 
