@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,7 +42,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used where later steps must see exactly the same rows and partition ids
     as earlier ones, and where losing an executor must not recompute a long
-    plan.
+    plan. The rows are cached (memory, spilling to disk) while the checkpoint
+    is written: an eager checkpoint first counts the rows and then writes
+    them, which would otherwise compute the plan twice.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
