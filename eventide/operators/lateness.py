@@ -20,11 +20,12 @@ def arrival_lag_percentiles(valid: DataFrame) -> DataFrame:
     the two-pass bucket method so a partition holding most of the rows is
     never gathered into one task.
     """
-    lags = valid.select(
-        "partition", (F.unix_micros("broker_ts") - F.unix_micros("timestamp")).alias("lag_us")
+    # The two passes read a checkpoint of the narrow (partition, lag) rows, so
+    # each payload is decoded once; the per-partition summary is folded out
+    # of the same bucket counts the percentiles start from.
+    lags = cut_lineage(
+        valid.select("partition", (F.unix_micros("broker_ts") - F.unix_micros("timestamp")).alias("lag_us"))
     )
-    # The per-partition summary is folded out of the same bucket counts the
-    # percentiles start from, so the input is read twice in all, not three times.
     buckets = bucket_counts(
         lags,
         ["partition"],
