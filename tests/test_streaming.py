@@ -175,3 +175,49 @@ def test_dropped_rows_are_exactly_the_late_arrivals(spark, scratch):
     final = read_layer(spark, audit, PROGRESS_SCHEMA).agg(F.max("watermark")).first()[0]
     got = dropped_rows(valid, read_silver(spark, silver), F.lit(final).cast("timestamp")).collect()
     assert [(r.offset, r.user_id, r.timestamp) for r in got] == [(50, 1, t("10:00:55"))]
+
+
+def _write_topic_file(folder, index, payloads):
+    # Made-up topic messages for the test.
+    table = pa.table(
+        {
+            "key": pa.array([None] * len(payloads), pa.binary()),
+            "value": pa.array(payloads, pa.binary()),
+            "topic": pa.array(["events"] * len(payloads)),
+            "partition": pa.array([0] * len(payloads), pa.int32()),
+            "offset": pa.array([index * 100 + i for i in range(len(payloads))], pa.int64()),
+            "timestamp": pa.array([t("11:00:00")] * len(payloads), pa.timestamp("us", tz="UTC")),
+            "timestamp_type": pa.array([0] * len(payloads), pa.int32()),
+        }
+    )
+    path = os.path.join(folder, f"part-{index:03d}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + index, 1_700_000_000 + index))
+
+
+def test_decode_and_publish_streams_write_each_row_once_across_a_restart(spark, scratch):
+    from eventide.schemas import TOPIC_SCHEMA
+
+    topic, decoded, checkpoint = (os.path.join(scratch, p) for p in ("topic", "decoded", "cp"))
+    os.makedirs(topic)
+    good = b'{"user_id": 1, "value": 2.5, "timestamp": "2026-01-01T10:00:00+00:00"}'
+    _write_topic_file(topic, 0, [good, b"not json", good])
+    jobs.stream_decode(spark, file_stream(spark, topic, schema=TOPIC_SCHEMA), decoded, checkpoint)
+    _write_topic_file(topic, 1, [good, b"{}"])
+    jobs.stream_decode(spark, file_stream(spark, topic, schema=TOPIC_SCHEMA), decoded, checkpoint)
+    rows = spark.read.parquet(decoded).collect()
+    assert sorted(r.offset for r in rows) == [0, 2, 100]
+
+    events_dir, messages, publish_cp = (os.path.join(scratch, p) for p in ("events", "messages", "pcp"))
+    os.makedirs(events_dir)
+    schema = "event_id bigint, user_id bigint, value double, timestamp timestamp"
+    spark.createDataFrame([(1, 1, 2.0, t("10:00:00"))], schema).write.parquet(f"{events_dir}/a")
+    stream_schema = T.StructType.fromDDL(schema)
+    jobs.stream_publish(spark, file_stream(spark, f"{events_dir}/*", schema=stream_schema), publish_cp, folder=messages)
+    spark.createDataFrame([(2, None, float("nan"), None)], schema).write.parquet(f"{events_dir}/b")
+    jobs.stream_publish(spark, file_stream(spark, f"{events_dir}/*", schema=stream_schema), publish_cp, folder=messages)
+    published = {r.event_id: bytes(r.value).decode() for r in spark.read.parquet(messages).collect()}
+    assert published == {
+        1: '{"user_id":1,"value":2.0,"timestamp":"2026-01-01T10:00:00.000000+00:00"}',
+        2: '{"value":"NaN"}',
+    }
