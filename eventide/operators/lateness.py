@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +59,14 @@ def prior_max(df: DataFrame, order: list[str], value: str, out: str) -> DataFram
     maximum of the earlier rows of that partition. Null when no row precedes.
     """
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(parts), *order).withColumn("_chunk", F.spark_partition_id())
-    ranged = cut_lineage(ranged)
+    # Range partitioning samples its input in a job of its own before the
+    # shuffle; caching the input until the checkpoint is written computes it once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = source.repartitionByRange(int(parts), *order).withColumn("_chunk", F.spark_partition_id())
+        ranged = cut_lineage(ranged)
+    finally:
+        source.unpersist()
     chunk_max = ranged.groupBy("_chunk").agg(F.max(value).alias("_m"))
     before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: its size is bounded by the partition count.
