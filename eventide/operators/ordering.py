@@ -10,6 +10,7 @@ partition's starting position.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +22,18 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
     Rows equal in every sort key take consecutive positions in either order.
     """
-    sorted_rows = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    sorted_rows = cut_lineage(sorted_rows)
+    # The sort samples its input in a job of its own before the shuffle;
+    # caching the input until the checkpoint is written computes it once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sorted_rows = (
+            source.orderBy(*order)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_seq", F.monotonically_increasing_id())
+        )
+        sorted_rows = cut_lineage(sorted_rows)
+    finally:
+        source.unpersist()
     per_part = sorted_rows.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first")
     )
