@@ -27,9 +27,15 @@ def refreshed_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def published_gold(spark: SparkSession, folder: str, database: str = "adtech") -> DataFrame:
-    """Run the cloud silver-to-gold job and read gold back by its table name."""
+    """Run the cloud silver-to-gold job and read gold back by its table name.
+
+    The job's run record, with the number of gold rows written, goes to a
+    job-runs folder beside gold.
+    """
     gold_path = new_folder(spark, "gold")
-    publish_gold(spark, table_path(folder, "silver_windows"), gold_path, database, "metrics_gold")
+    publish_gold(
+        spark, table_path(folder, "silver_windows"), gold_path, database, "metrics_gold", new_folder(spark, "job_runs")
+    )
     return spark.table(f"{database}.metrics_gold").select("user_id", "total_revenue", "total_events")
 
 
