@@ -26,8 +26,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     # caching the input until the checkpoint is written computes it once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # A random last key splits rows that tie on every sort key across range
+        # partitions, so a huge group of ties never lands in one task; their
+        # relative order is free anyway.
         sorted_rows = (
-            source.orderBy(*order)
+            source.orderBy(*order, F.rand(17))
             .withColumn("_part", F.spark_partition_id())
             .withColumn("_seq", F.monotonically_increasing_id())
         )

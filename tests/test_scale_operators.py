@@ -49,3 +49,13 @@ def test_prior_max_matches_a_sequential_scan(spark):
     for a, b, v in sorted(rows):
         assert got[(a, b)] == best
         best = v if best is None else max(best, v)
+
+
+def test_positions_split_a_huge_group_of_ties(spark):
+    df = spark.createDataFrame([(1.0, 5)] * 4000 + [(2.0, 1)] * 10, "r double, k int").repartition(4)
+    ranked = with_position(df, [F.col("r").desc(), F.col("k")])
+    got = ranked.orderBy("position").collect()
+    assert [g.position for g in got] == list(range(1, 4011))
+    assert all(g.r == 2.0 for g in got[:10]) and all(g.r == 1.0 for g in got[10:])
+    sizes = ranked.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 4000
