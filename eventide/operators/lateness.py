@@ -63,7 +63,11 @@ def prior_max(df: DataFrame, order: list[str], value: str, out: str) -> DataFram
     # shuffle; caching the input until the checkpoint is written computes it once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranged = source.repartitionByRange(int(parts), *order).withColumn("_chunk", F.spark_partition_id())
+        # A random last key spreads a large group of copies (equal in every
+        # order column, hence equal in time) over several ranges.
+        ranged = source.repartitionByRange(int(parts), *order, F.rand(17)).withColumn(
+            "_chunk", F.spark_partition_id()
+        )
         ranged = cut_lineage(ranged)
     finally:
         source.unpersist()

@@ -59,3 +59,12 @@ def test_positions_split_a_huge_group_of_ties(spark):
     assert all(g.r == 2.0 for g in got[:10]) and all(g.r == 1.0 for g in got[10:])
     sizes = ranked.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in sizes) < 4000
+
+
+def test_prior_max_spreads_a_huge_group_of_copies(spark):
+    rows = [(5, 0, 100)] * 3000 + [(i, 1, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "a long, b int, v long").repartition(3)
+    got = prior_max(df, ["a", "b"], "v", "m")
+    for r in got.where("a = 5 AND b = 0").collect():
+        assert r.m is not None and r.m >= 4
+    assert got.where("a = 0 AND b = 1").first().m is None
