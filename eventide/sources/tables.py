@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -19,6 +22,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType, chunk: int = 200) -> DataFrame:
+    """A DataFrame of a few rows of run metadata, built from literals in the JVM.
+
+    Used for run records and per-batch audit rows; unlike a DataFrame made
+    from Python objects it needs no Python worker. Timestamps should be
+    timezone-aware. Rows are built in chunks to keep generated code small.
+    """
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def frame(part: list[tuple]) -> DataFrame:
+        structs = [
+            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in part
+        ]
+        return spark.range(1).select(F.inline(F.array(*structs)))
+
+    return reduce(DataFrame.unionByName, [frame(rows[i : i + chunk]) for i in range(0, len(rows), chunk)])
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -34,12 +56,12 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     closed. Any other failure (a wrong scheme, no access) still raises.
     """
     if not _path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, [], schema)
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
+            return literal_rows(spark, [], schema)
         raise
     return df.select(*[f.name for f in schema.fields])
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from eventide.schemas import PROGRESS_SCHEMA
+from eventide.sources.tables import literal_rows
 
 OUTPUT_METRIC = "sink_rows"
 
@@ -32,12 +33,12 @@ def _instant(text: str | None) -> dt.datetime | None:
     if not text:
         return None
     parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    return parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return parsed.astimezone(dt.timezone.utc)
 
 
 def _watermark(event_time: dict) -> dt.datetime:
     mark = _instant(event_time.get("watermark")) if event_time else None
-    return mark or dt.datetime(1970, 1, 1)
+    return mark or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class ProgressRecorder(StreamingQueryListener):
@@ -130,7 +131,7 @@ def recorder(spark: SparkSession) -> ProgressRecorder:
 def write_audit(spark: SparkSession, rows: list[tuple], path: str) -> None:
     """Append per-batch audit rows (small metadata, one row per micro-batch) to the audit folder."""
     if rows:
-        spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        literal_rows(spark, rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
 def flush_audit(spark: SparkSession, query, path: str) -> None:

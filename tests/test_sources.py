@@ -3,6 +3,7 @@
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators.publishing import encode_events
 from eventide.sources.synthetic import synthetic_events
@@ -60,3 +61,26 @@ def test_connector_options():
     conf = object_store_conf("http://store:9000", "key", "secret")
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+
+
+def test_literal_rows_keep_types_nulls_and_instants(spark):
+    import datetime as dt
+    import math
+
+    from eventide.schemas import JOB_RUNS_SCHEMA
+    from eventide.sources.tables import literal_rows
+
+    utc = dt.timezone.utc
+    rows = [
+        ("a", "job", dt.datetime(2026, 1, 1, 10, tzinfo=utc), None, "FAILED", None, 2, 'line "one"\nline two'),
+        ("b", "job", dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone(dt.timedelta(hours=2))), None, "OK", 5, 1, None),
+    ] * 150
+    df = literal_rows(spark, rows, JOB_RUNS_SCHEMA)
+    assert df.schema.simpleString() == JOB_RUNS_SCHEMA.simpleString()
+    got = df.collect()
+    assert len(got) == 300
+    assert {r.started_at for r in got} == {dt.datetime(2026, 1, 1, 10)}
+    assert got[0].error_message == 'line "one"\nline two' and got[1].rows_written == 5
+    assert literal_rows(spark, [], JOB_RUNS_SCHEMA).count() == 0
+    nan = literal_rows(spark, [(math.nan,)], T.StructType([T.StructField("x", T.DoubleType())])).first().x
+    assert math.isnan(nan)
