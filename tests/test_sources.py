@@ -84,3 +84,15 @@ def test_literal_rows_keep_types_nulls_and_instants(spark):
     assert literal_rows(spark, [], JOB_RUNS_SCHEMA).count() == 0
     nan = literal_rows(spark, [(math.nan,)], T.StructType([T.StructField("x", T.DoubleType())])).first().x
     assert math.isnan(nan)
+
+
+def test_publishing_a_table_offline_appends_wire_messages(spark, scratch):
+    from eventide.operators.publishing import decode_events, write_messages
+
+    events = synthetic_events(spark, 50, seed=3)
+    folder = f"{scratch}/topic"
+    write_messages(encode_events(events, carry=["event_id"]), folder=folder)
+    write_messages(encode_events(events, carry=["event_id"]), folder=folder)
+    back = decode_events(spark.read.parquet(folder), carry=["event_id"])
+    assert back.count() == 100
+    assert sorted(back.distinct().collect()) == sorted(events.collect())
