@@ -34,9 +34,17 @@ def _events_stream(spark: SparkSession, folder: str) -> DataFrame:
     return typed_events(table_stream(spark, folder, "events", schema=SHARED_EVENTS_SCHEMA))
 
 
-def _cores(spark: SparkSession) -> int:
-    """State partitions for a new stream: one per core of the cluster."""
-    return spark.sparkContext.defaultParallelism
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream checkpoint (fixed by its first run).
+
+    On a cluster, the configured shuffle partitions, which are sized for the
+    data; the cores registered at start-up can be few under dynamic
+    allocation. In local mode, one per core.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _topic_silver(spark: SparkSession, folder: str, profile: Profile, sink: str) -> tuple[str, str]:
@@ -50,7 +58,7 @@ def _topic_silver(spark: SparkSession, folder: str, profile: Profile, sink: str)
         profile,
         sink,
         audit_path=audit,
-        partitions=_cores(spark),
+        partitions=state_partitions(spark),
         state_store="rocksdb",
     )
     return silver, audit
@@ -127,7 +135,7 @@ def topic_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         new_folder(spark, "checkpoint"),
         DEFAULT,
         "batch",
-        partitions=_cores(spark),
+        partitions=state_partitions(spark),
         state_store="rocksdb",
     )
     quarantine_query = jobs.start_quarantine(
@@ -175,7 +183,7 @@ def _events_silver(spark: SparkSession, folder: str) -> tuple[str, str]:
     audit = new_folder(spark, "stream_audit")
     query = jobs.start_silver(
         spark, _events_stream(spark, folder), silver, new_folder(spark, "checkpoint"), CLOUD, "file",
-        partitions=_cores(spark),
+        partitions=state_partitions(spark),
         state_store="rocksdb",
     )
     jobs.run(spark, query, audit)
@@ -221,7 +229,7 @@ def gold_refresh_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
         new_folder(spark, "checkpoint"),
         DEFAULT,
         "batch",
-        partitions=_cores(spark),
+        partitions=state_partitions(spark),
         state_store="rocksdb",
     )
     refresh_gold(spark, silver, gold, runs)
