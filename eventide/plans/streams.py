@@ -23,7 +23,7 @@ from eventide.sources.tables import read_gold, read_layer, read_silver, read_tab
 from eventide.sources.topic import table_stream
 from eventide.streaming import jobs
 from eventide.streaming.audit import audit_totals
-from eventide.workspace import new_folder
+from eventide.workspace import new_folder, parallelism
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,16 +35,10 @@ def _events_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stream checkpoint (fixed by its first run).
-
-    On a cluster, the configured shuffle partitions, which are sized for the
-    data; the cores registered at start-up can be few under dynamic
-    allocation. In local mode, one per core.
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        return sc.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """State partitions for a new stream checkpoint (fixed by its first run):
+    one per core in local mode, the configured shuffle partitions (at least the
+    registered cores) on a cluster."""
+    return parallelism(spark)
 
 
 def _topic_silver(spark: SparkSession, folder: str, profile: Profile, sink: str) -> tuple[str, str]:

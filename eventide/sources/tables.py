@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from eventide.schemas import GOLD_SCHEMA, SILVER_SCHEMA
+from eventide.workspace import parallelism
 
 
 def table_path(folder: str, name: str) -> str:
@@ -85,7 +86,7 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     cores. A scan that already has that many partitions (any large input) is
     returned unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(df.sparkSession)
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.schemas import TOPIC_SCHEMA
+from eventide.workspace import parallelism
 
 
 def kafka_options(
@@ -87,7 +88,7 @@ def table_stream(
     """
     pattern = f"{name}.parquet"
     stream = file_stream(spark, folder, schema=schema, file_glob=pattern, **kwargs)
-    cores = spark.sparkContext.defaultParallelism
+    cores = parallelism(spark)
     if spread_keys and _file_count(spark, folder, pattern) < cores:
         stream = stream.repartition(cores, *spread_keys)
     return stream

@@ -32,6 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over: the cores in local mode; on a cluster
+    the larger of the registered cores and the configured shuffle partitions
+    (the cores registered at start-up can be few under dynamic allocation)."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        return sc.defaultParallelism
+    return max(sc.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder path for one run of a job."""
     return f"{checkpoint_root(spark)}/eventide/{name}-{uuid.uuid4().hex[:12]}"
