@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.decoding import decode_windowable
+from eventide.plans.bronze import TOPIC_SILVER_1M_SQL, WINDOWABLE_EVENTS_SQL
 from eventide.operators.lateness import dropped_rows
 from eventide.operators.rollup import user_rollup
 from eventide.plans.gold_job import refresh_gold, write_gold
@@ -250,3 +251,10 @@ WITH silver AS (
 SELECT (SELECT count(*) FROM events) AS input_rows,
        (SELECT count(*) FROM silver
         WHERE window_end_us <= (SELECT epoch_us(max(ts)) - 600000000 FROM events)) AS output_rows"""
+GOLD_REFRESH_WHILE_STREAMING_SQL = f"""
+WITH streamed AS (
+  SELECT user_id, avg_value, event_count FROM ({TOPIC_SILVER_1M_SQL})
+  WHERE epoch_us(window_end) <= (SELECT epoch_us(max("timestamp")) - 60000000 FROM ({WINDOWABLE_EVENTS_SQL}))),
+history AS (SELECT user_id, avg_value, event_count FROM silver_windows)
+SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
+FROM (SELECT * FROM history UNION ALL SELECT * FROM streamed) GROUP BY user_id"""
