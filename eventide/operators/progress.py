@@ -16,7 +16,12 @@ def unique_reports(progress: DataFrame) -> DataFrame:
 
 
 def run_summary(progress: DataFrame) -> DataFrame:
-    """Per (query_id, run_id): batches, batch range, time range, input and output rows kept apart."""
+    """Per (query_id, run_id): batches, batch range, time range, input and output rows kept apart.
+
+    Repeated reports are removed by their unique (run_id, batch_id) first and
+    the per-run totals are then combined partially on every task, so one
+    long-running run holding most reports never sits whole in one task.
+    """
     reports = unique_reports(progress)
     return reports.groupBy("query_id", "run_id").agg(
         F.max("query_name").alias("query_name"),
