@@ -28,7 +28,26 @@ def synthetic_events(
 ) -> DataFrame:
     """``rows`` events (event_id, user_id int, value double, timestamp), deterministic per seed."""
     ids = spark.range(0, rows, 1, partitions) if partitions else spark.range(0, rows)
+    return _events_from_ids(ids, seed, start, step_seconds)
 
+
+def synthetic_event_stream(
+    spark: SparkSession,
+    rows_per_second: int,
+    seed: int = 0,
+    start: dt.datetime = dt.datetime(2026, 1, 1),
+    step_seconds: int = 1,
+) -> DataFrame:
+    """The same events as a stream (Spark's rate source), for soak runs of the stream jobs.
+
+    Row n of the stream equals row n of :func:`synthetic_events` with the same
+    seed, start and step.
+    """
+    ids = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return _events_from_ids(ids.select(F.col("value").alias("id")), seed, start, step_seconds)
+
+
+def _events_from_ids(ids: DataFrame, seed: int, start: dt.datetime, step_seconds: int) -> DataFrame:
     def draw(stream: int, low: int, high: int):
         return F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(stream)), F.lit(high - low + 1)) + F.lit(low)
 

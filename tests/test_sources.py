@@ -96,3 +96,27 @@ def test_publishing_a_table_offline_appends_wire_messages(spark, scratch):
     back = decode_events(spark.read.parquet(folder), carry=["event_id"])
     assert back.count() == 100
     assert sorted(back.distinct().collect()) == sorted(events.collect())
+
+
+def test_generated_stream_matches_the_generated_table(spark, scratch):
+    from eventide.sources.synthetic import synthetic_event_stream
+
+    query = (
+        synthetic_event_stream(spark, rows_per_second=50, seed=9)
+        .writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/cp")
+        .start()
+    )
+    try:
+        query.processAllAvailable()
+        deadline = 60
+        while spark.read.parquet(f"{scratch}/out").count() < 20 and deadline > 0:
+            query.processAllAvailable()
+            deadline -= 1
+    finally:
+        query.stop()
+    streamed = spark.read.parquet(f"{scratch}/out").collect()
+    assert len(streamed) >= 20
+    table = {r.event_id: r for r in synthetic_events(spark, max(r.event_id for r in streamed) + 1, seed=9).collect()}
+    assert all(r == table[r.event_id] for r in streamed)
