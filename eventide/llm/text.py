@@ -35,7 +35,7 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def batches_of(table: pa.RecordBatch, column: str, max_bytes: int = 16 << 20):
+def batches_of(table: pa.RecordBatch, column: str, max_bytes: int = 2 << 20):
     """Split a record batch so that the texts of each part stay near ``max_bytes``.
 
     A single longer text forms a part of its own.
