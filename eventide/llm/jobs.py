@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
+from eventide.llm import bpe, exact_dedup, html_text, mixing, near_dedup, top_k, toxicity
 from eventide.sources.tables import read_table
 
 
@@ -16,6 +16,20 @@ def _fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds))
 
 
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others, on components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
+    unusable = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, folder, "embeddings").where(~unusable).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return top_k.top_matches(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, forms and the like."""
+    texts = html_text.main_texts(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are at least 80% alike."""
     groups = near_dedup.similar_groups(read_table(spark, folder, "documents"), n_words=2)
