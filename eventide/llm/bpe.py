@@ -14,6 +14,7 @@ tokens they keep apart, and each arc that texts use is worked out from them once
 from __future__ import annotations
 
 import json
+import re
 import struct
 import unicodedata
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 
 from eventide.llm.text import batches_of
 
+_ASCII_WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 _KEPT_WORDS = 600_000
 _LONGEST_KEPT_WORD = 64
 
@@ -176,6 +178,11 @@ class Encoder(dict):
         chunks = text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else self.chunks(text)
         return b"".join(map(self.__getitem__, chunks))
 
+    def encode_words(self, text: str) -> list[bytes]:
+        """The packed ids of each word between ASCII white space; special tokens have no meaning here."""
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return [self[word] for word in _ASCII_WORDS(text)]
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers. Special tokens' strings take their own ids."""
         if self.parts is None or not any(s in text for s in self.special):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, exact_dedup, html_text, mixing, near_dedup, top_k, toxicity
+from eventide.llm import bpe, exact_dedup, html_text, language_model, mixing, near_dedup, repeats, top_k, toxicity
 from eventide.sources.tables import read_table
 
 
@@ -16,6 +17,28 @@ def _fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds))
 
 
+def _vocabulary(path: str | None) -> bpe.Vocabulary:
+    return bpe.read_vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def text_probabilities(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Log10 probability of every document, learned from the documents of nine folds out of ten."""
+    docs, words = read_table(spark, folder, "documents"), _vocabulary(vocabulary)
+    training = docs.where(_fold("doc_id", 10) != 0)
+    counts = language_model.count_words(training).persist(StorageLevel.DISK_ONLY)
+    model = language_model.train(training, counts, words)
+    return language_model.score(docs, counts, model, words).select(
+        "doc_id", (_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score",
+    )
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document without the passages of 100 bytes or more that repeat earlier text."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others, on components in steps of 1/256."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
@@ -47,8 +70,7 @@ def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None =
 
     ``vocabulary`` is the tokenizer file, by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = bpe.encode(read_table(spark, folder, "documents"), bpe.read_vocabulary(path))
+    encoded = bpe.encode(read_table(spark, folder, "documents"), _vocabulary(vocabulary))
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
