@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.schemas import EVENT_SCHEMA
 
 # Text without a zone is read as UTC whatever the session time zone is.
-DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false"}
 
 # Microseconds and an explicit +00:00 offset, as the producer writes times.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -32,13 +32,42 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _wrapped(value: Column) -> Column:
+    """The payload inside an object of its own, whose last key shows that the payload ended where it should."""
+    return F.concat(F.lit('{"event":'), payload_text(value), F.lit(',"complete":1}'))
+
+
 def decode_payload(value: Column) -> Column:
     """Decode payload bytes into a struct<user_id int, value double, timestamp timestamp>.
 
-    The struct itself may be null (null or invalid payload); its fields are
-    then read as null too.
+    Only a payload that is exactly one JSON object counts: single quotes, or
+    anything before or after the object, make it invalid. A bare NaN is
+    accepted as a number. A time is text with a date, or a number of epoch
+    seconds, whole or not. The struct itself may be null (null or invalid
+    payload); its fields are then read as null too.
     """
-    return F.from_json(payload_text(value), EVENT_SCHEMA, DECODE_OPTIONS)
+    whole = f"event {EVENT_SCHEMA.simpleString()}, complete int"
+    parsed = F.from_json(_wrapped(value), whole, DECODE_OPTIONS)
+    # Only rows that the parser leaves without a time are looked at again.
+    unquoted = payload_text(value).rlike(r'"timestamp"\s*:\s*-?\d')
+    seconds = F.when(unquoted, F.get_json_object(payload_text(value), "$.timestamp").try_cast("double"))
+    from_number = F.when(F.abs(seconds) < 1e11, F.timestamp_micros(F.round(seconds * 1_000_000).cast("bigint")))
+    # A time of day without a date is read as today's; only recent times need the test.
+    dateless = F.coalesce(payload_text(value).rlike(r'"timestamp"\s*:\s*"\s*T?\d{1,2}:'), F.lit(False))
+
+    def strict(row: Column) -> Column:
+        time = row["event"]["timestamp"]
+        time = F.when(time.isNull(), from_number).when((time > F.date_sub(F.current_date(), 2)) & dateless, F.lit(None)).otherwise(time)
+        event = F.struct(row["event"]["user_id"].alias("user_id"), row["event"]["value"].alias("value"), time.alias("timestamp"))
+        return F.when((row["complete"] == 1) & row["event"].isNotNull(), event)
+
+    # Going through an array parses the payload once for all fields.
+    return F.get(F.transform(F.array(parsed), strict), F.lit(0))
+
+
+def _is_object(value: Column) -> Column:
+    parsed = F.from_json(_wrapped(value), "event struct<user_id string>, complete int", DECODE_OPTIONS)
+    return F.coalesce(parsed["event"].isNotNull() & (parsed["complete"] == 1), F.lit(False))
 
 
 def defect_reason(value: Column, decoded_time: Column) -> Column:
@@ -52,7 +81,7 @@ def defect_reason(value: Column, decoded_time: Column) -> Column:
     return (
         F.when(decoded_time.isNotNull(), F.lit(None).cast("string"))
         .when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
-        .when(F.json_object_keys(payload_text(value)).isNull(), F.lit(NOT_OBJECT))
+        .when(~_is_object(value), F.lit(NOT_OBJECT))
         .otherwise(F.lit(NO_TIME))
     )
 

@@ -54,7 +54,7 @@ def event_time(column: Column, data_type) -> Column:
     """An event-time column as TIMESTAMP, whatever it arrives as.
 
     Text is parsed leniently (ISO-8601 with or without offset; zone-less text
-    in the session time zone); text that is not a time becomes null instead
+    as UTC); text that is not a time with a date becomes null instead
     of failing the job. Zone-less timestamps are read as UTC wall clocks;
     timestamps pass through unchanged, so no conversion is planned for them.
     """
@@ -65,5 +65,7 @@ def event_time(column: Column, data_type) -> Column:
     if isinstance(data_type, T.TimestampNTZType):
         return ntz_as_utc(column)
     if isinstance(data_type, T.StringType):
-        return F.try_to_timestamp(column)
+        zoned = column.rlike(r"\d:\d{2}(:\d{2}(\.\d+)?)?\s*[A-Za-z+-]")
+        time = F.when(zoned, F.try_to_timestamp(column)).otherwise(ntz_as_utc(column.try_cast("timestamp_ntz")))
+        return F.when(column.rlike(r"^\s*[+-]?\d{4}"), time)
     return column.cast("timestamp")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventide.functions.codec import decode_payload, encode_event
@@ -30,11 +30,17 @@ def decode_events(messages: DataFrame, carry: list[str] | None = None) -> DataFr
     )
 
 
-def write_messages(messages: DataFrame, topic: str | None = None, folder: str | None = None, kafka: dict | None = None) -> None:
-    """Write messages to a Kafka topic, or offline to a Parquet folder with the same value column."""
+def write_messages(messages: DataFrame, topic: str | None = None, folder: str | None = None, kafka: dict | None = None) -> int:
+    """Write messages to a Kafka topic, or offline to a Parquet folder with the same value column.
+
+    Returns how many were written.
+    """
+    seen = Observation("published")
+    messages = messages.observe(seen, F.count(F.lit(1)).alias("rows"))
     if kafka is not None:
         messages.select("key", "value").write.format("kafka").options(**kafka).option("topic", topic).save()
     elif folder is not None:
         messages.write.mode("append").parquet(folder)
     else:
         raise ValueError("give a kafka option map and topic, or a folder")
+    return int(seen.get["rows"])

@@ -53,10 +53,10 @@ def ranks_from_buckets(
         .where((F.col("_hi") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_hi")))
         .select(*groups, "_b", F.col("_t._q").alias("_q"), (F.col("_rank") - (F.col("_hi") - F.col("_c"))).alias("_r"))
     )
-    # One target row per (group, percentile): a broadcast bounded by groups x percentiles.
+    # One target row per (group, percentile); Spark broadcasts them if they are few.
     fine = (
         rows.select(*groups, F.col(value).alias("_v"), F.shiftright(value, fine_bits).alias("_b"))
-        .join(F.broadcast(targets), [*groups, "_b"])
+        .join(targets, [*groups, "_b"])
         .groupBy(*groups, "_q", "_r", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )

@@ -9,6 +9,7 @@ from eventide.operators import publishing, report, rollup, windows
 from eventide.operators.audits import counts_row
 from eventide.sources.events import typed_events
 from eventide.sources.tables import read_table
+from eventide.workspace import new_folder
 
 
 def events_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,14 +80,23 @@ def events_layer_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def events_as_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every shared event as an unkeyed wire-format message, with event_id beside it."""
+def _encoded_events(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.encode_events(shared_typed_events(spark, folder), carry=["event_id"])
 
 
+def events_as_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every shared event as an unkeyed wire-format message to a folder; the stored messages.
+
+    ``event_id`` is kept beside each message.
+    """
+    messages, out = _encoded_events(spark, folder), new_folder(spark, "messages")
+    publishing.write_messages(messages, folder=out)
+    return spark.read.schema(messages.schema).parquet(out)
+
+
 def events_codec_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Events encoded as messages and decoded again."""
-    return publishing.decode_events(events_as_messages(spark, folder), carry=["event_id"])
+    return publishing.decode_events(_encoded_events(spark, folder), carry=["event_id"])
 
 
 # Reference SQL (DuckDB, over views named like the tables) for the jobs above.

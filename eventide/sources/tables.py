@@ -54,9 +54,14 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
     A folder that does not exist yet, or holds no data files, reads as no rows
     with the right columns, so a rollup can run before the first window has
-    closed. Any other failure (a wrong scheme, no access) still raises.
+    closed. A path whose parent folder is missing too is taken for a wrong one
+    and raises ``FileNotFoundError``; so does any other failure (a wrong
+    scheme, no access) with its own error.
     """
     if not _path_exists(spark, path):
+        parent = path.rstrip("/").rpartition("/")[0]
+        if parent and not _path_exists(spark, parent):
+            raise FileNotFoundError(f"neither {path} nor its parent folder exists")
         return literal_rows(spark, [], schema)
     try:
         df = spark.read.schema(schema).parquet(path)

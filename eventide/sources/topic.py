@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.schemas import TOPIC_SCHEMA
+from eventide.sources.tables import table_path
 from eventide.workspace import parallelism
 
 
@@ -81,23 +82,25 @@ def table_stream(
 ) -> DataFrame:
     """The named table of a folder of tables, read as a stream.
 
-    A table stored in fewer files than the cluster has cores arrives in as
-    few partitions per micro-batch; then ``spread_keys`` hash-partitions each
-    micro-batch on those columns over the cores so the decoding runs in
-    parallel. A table in many files is read as it is, with no shuffle.
+    The table may be one file or a folder of files; one that is not there
+    raises ``FileNotFoundError``. A table stored in fewer data files than the
+    cluster has cores arrives in as few partitions per micro-batch; then
+    ``spread_keys`` hash-partitions each micro-batch on those columns over the
+    cores so the decoding runs in parallel. A table in many files is read as
+    it is, with no shuffle.
     """
-    pattern = f"{name}.parquet"
-    stream = file_stream(spark, folder, schema=schema, file_glob=pattern, **kwargs)
+    path = table_path(folder, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        raise FileNotFoundError(path)
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        stream = file_stream(spark, path, schema=schema, **kwargs)
+        files = sum(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hadoop_path))
+    else:
+        stream = file_stream(spark, folder, schema=schema, file_glob=f"{name}.parquet", **kwargs)
+        files = 1
     cores = parallelism(spark)
-    if spread_keys and _file_count(spark, folder, pattern) < cores:
+    if spread_keys and files < cores:
         stream = stream.repartition(cores, *spread_keys)
     return stream
-
-
-def _file_count(spark: SparkSession, folder: str, pattern: str) -> int:
-    """Files in ``folder`` whose names match ``pattern`` (a Hadoop glob)."""
-    jvm = spark.sparkContext._jvm
-    glob = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
-    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(glob)
-    return 0 if found is None else len(found)

@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import threading
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +51,25 @@ class ProgressRecorder(StreamingQueryListener):
         self._done: dict[str, threading.Event] = {}
         self._runs: set[str] = set()
         self._lock = threading.Lock()
+        self._starting = 0
 
-    def follow(self, query_id: str) -> None:
+    @contextmanager
+    def following(self):
+        """Follow every query that starts inside the ``with`` block, from its first report on."""
         with self._lock:
-            self._rows.setdefault(query_id, [])
-            self._done.setdefault(query_id, threading.Event())
+            self._starting += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._starting -= 1
 
     def onQueryStarted(self, event) -> None:
-        pass
+        # Delivered before the query's start() returns, so no report comes earlier.
+        with self._lock:
+            if self._starting:
+                self._rows.setdefault(str(event.id), [])
+                self._done[str(event.id)] = threading.Event()
 
     def onQueryIdle(self, event) -> None:
         pass
@@ -102,8 +115,12 @@ class ProgressRecorder(StreamingQueryListener):
             done.set()
 
     def wait(self, query_id: str, timeout: float = 60.0) -> list[tuple]:
-        """The reports of a finished query, once its end has been delivered."""
-        self._done[query_id].wait(timeout)
+        """The reports of a finished query, once its end has been delivered.
+
+        Raises ``TimeoutError`` if that takes too long, as reports could be missing.
+        """
+        if not self._done[query_id].wait(timeout):
+            raise TimeoutError(f"the end of query {query_id} was not reported within {timeout} s")
         return self.drain(query_id)
 
     def drain(self, query_id: str) -> list[tuple]:
@@ -115,17 +132,16 @@ class ProgressRecorder(StreamingQueryListener):
             return rows
 
 
-_RECORDERS: dict[int, ProgressRecorder] = {}
+_RECORDERS: WeakKeyDictionary[SparkSession, ProgressRecorder] = WeakKeyDictionary()
 
 
 def recorder(spark: SparkSession) -> ProgressRecorder:
     """The session's progress recorder, registered once per session."""
-    key = id(spark)
-    if key not in _RECORDERS:
+    if spark not in _RECORDERS:
         rec = ProgressRecorder()
         spark.streams.addListener(rec)
-        _RECORDERS[key] = rec
-    return _RECORDERS[key]
+        _RECORDERS[spark] = rec
+    return _RECORDERS[spark]
 
 
 def write_audit(spark: SparkSession, rows: list[tuple], path: str) -> None:

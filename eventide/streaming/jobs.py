@@ -107,9 +107,8 @@ def start_silver(
     rec = recorder(spark)
     out = observe_output(silver_stream(events, profile, key=key))
     starter = start_batch_sink if sink == "batch" else start_file_sink
-    with query_settings(spark, partitions, state_store):
+    with query_settings(spark, partitions, state_store), rec.following():
         query = starter(out, silver_path, checkpoint, trigger=trigger, name=name)
-    rec.follow(str(query.id))
     return query
 
 
@@ -140,8 +139,8 @@ def start_quarantine(
 ):
     """Start appending messages without a usable event time to a quarantine folder."""
     rec = recorder(spark)
-    query = start_file_sink(quarantine(messages), path, checkpoint, trigger=trigger)
-    rec.follow(str(query.id))
+    with rec.following():
+        query = start_file_sink(quarantine(messages), path, checkpoint, trigger=trigger)
     return query
 
 
@@ -154,8 +153,8 @@ def stream_decode(
     """
     rec = recorder(spark)
     events = decode_windowable(messages)
-    query = start_file_sink(events, path, checkpoint, trigger=trigger)
-    rec.follow(str(query.id))
+    with rec.following():
+        query = start_file_sink(events, path, checkpoint, trigger=trigger)
     return run(spark, query)
 
 
@@ -167,15 +166,16 @@ def stream_publish(
     kafka: dict | None = None,
     topic: str | None = None,
     trigger: dict | None = None,
+    audit_path: str | None = None,
 ) -> list[tuple]:
     """Publish an event stream as unkeyed wire-format messages; run to the end.
 
     To a Kafka topic (at least once) or, offline, to a Parquet folder through
     the file sink (exactly once). ``event_id`` is carried beside the message
-    in the folder.
+    in the folder. The audit rows count the messages published per micro-batch.
     """
     rec = recorder(spark)
-    messages = encode_events(events, carry=["event_id"])
+    messages = observe_output(encode_events(events, carry=["event_id"]))
     if kafka is not None:
         writer = (
             messages.select("key", "value")
@@ -185,9 +185,10 @@ def stream_publish(
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
         )
-        query = writer.start()
+        with rec.following():
+            query = writer.start()
     else:
-        query = start_file_sink(messages, folder, checkpoint, trigger=trigger)
-    rec.follow(str(query.id))
-    return run(spark, query)
+        with rec.following():
+            query = start_file_sink(messages, folder, checkpoint, trigger=trigger)
+    return run(spark, query, audit_path)
 

@@ -11,8 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 def batch_folder_sink(path: str, rows_per_file: int = 2_000_000) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler appending each micro-batch to ``path``, replay-safe.
 
-    Each batch goes to its own ``batch_id=<id>`` sub-folder, written with
-    overwrite, so a batch delivered twice after a restart leaves one copy. An
+    Each batch goes to its own ``batch_id=<query>-<batch>`` sub-folder, written
+    with overwrite, so a batch delivered twice after a restart leaves one copy.
+    The query's id belongs to its checkpoint: a query with a new checkpoint
+    counts its batches from 0 again and adds to what is there. An
     empty batch writes no file. The batch is cached and counted in full before
     the write, so its stateful plan runs once; the count also sets the number
     of files (about ``rows_per_file`` rows each, merged without a shuffle),
@@ -25,7 +27,8 @@ def batch_folder_sink(path: str, rows_per_file: int = 2_000_000) -> Callable[[Da
             rows = cached.count()
             if rows > 0:
                 files = max(1, -(-rows // rows_per_file))
-                cached.coalesce(files).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+                query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+                cached.coalesce(files).write.mode("overwrite").parquet(f"{path}/batch_id={query}-{batch_id}")
         finally:
             cached.unpersist()
 

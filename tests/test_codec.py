@@ -74,6 +74,14 @@ CASES = [
     (_payload(user_id=3000000000), (None, 2.5, TEN)),
     (_payload(timestamp="junk"), (1, 2.5, None)),
     (b'{"user_id": 1, "value": 2.5, "timest', (None, None, None)),
+    (_payload(timestamp=1767261600.5), (1, 2.5, TEN.replace(microsecond=500000))),
+    (_payload(timestamp=1767261600.0), (1, 2.5, TEN)),
+    (_payload(timestamp="12:30"), (1, 2.5, None)),
+    (b"{'user_id': 1, 'value': 2.5}", (None, None, None)),
+    (_payload() + b" more", (None, None, None)),
+    (_payload() + _payload(), (None, None, None)),
+    (_payload() + b"}", (None, None, None)),
+    (b'{"user_id": 1, "value": NaN}', (1, math.nan, None)),
     (b"not json", (None, None, None)),
     (b"[1, 2.5, \"2026-01-01T10:00:00+00:00\"]", (None, None, None)),
     (b"{}", (None, None, None)),

@@ -116,7 +116,7 @@ def test_batch_sink_skips_empty_batches_and_replays_once(spark, scratch):
     sink(batch, 1)
     sink(batch, 1)
     assert read_silver(spark, silver).count() == 1
-    assert sorted(os.listdir(silver)) == ["batch_id=1"]
+    assert [name.rpartition("-")[2] for name in os.listdir(silver)] == ["1"]
 
 
 def test_stream_equals_batch_on_closed_windows(spark, data_dir):
