@@ -56,34 +56,40 @@ def anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.n
 
 
 def suffix_array(texts: np.ndarray, lengths: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Enhanced suffix array of rows of bytes, of suffixes with at least ``min_bytes``.
+    """Enhanced suffix array of rows of bytes, of suffixes that share ``min_bytes`` with another.
 
     Returns the row and column of each suffix in sorted order, and the length
     of the prefix it shares with the one before (0 if below ``min_bytes``).
+    Suffixes are ordered by a hash of their first ``min_bytes`` and by the
+    bytes after those, which keeps equal prefixes together as the plain order does.
     """
     count = np.maximum(lengths - min_bytes + 1, 0)
     row = np.repeat(np.arange(len(texts)), count)
     column = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    width = -(-texts.shape[1] // 8) * 8
-    padded = np.zeros((len(texts), texts.shape[1] + width), np.uint8)
+    padded = np.zeros((len(texts), 2 * texts.shape[1] + 8), np.uint8)
     padded[:, : texts.shape[1]] = texts
     flat, base = padded.reshape(-1), row * padded.shape[1] + column
-    order = np.arange(len(row))
-    for word in range(width // 8 - 1, -1, -1):
-        key = np.zeros(len(row), np.uint64)
-        for byte in range(8):
-            key = key << np.uint64(8) | flat[base + word * 8 + byte]
-        order = order[np.argsort(key[order], kind="stable")]
-    row, column, base = row[order], column[order], base[order]
+    head = span_hashes(prefix_sums(flat), base, base + min_bytes)
+    order = np.argsort(head)
+    equal = head[order[1:]] == head[order[:-1]]
+    order = order[np.concatenate([equal, [False]]) | np.concatenate([[False], equal])] if len(order) else order
+    for start in range(texts.shape[1] - 8, min_bytes - 8, -8):
+        key = np.zeros(len(order), np.uint64)
+        for byte in range(max(start, min_bytes), start + 8):
+            key = key << np.uint64(8) | flat[base[order] + byte]
+        order = order[np.argsort(key, kind="stable")]
+    order = order[np.argsort(head[order], kind="stable")]
+    row, column, base, head = row[order], column[order], base[order], head[order]
     shared = np.zeros(len(row), np.int64)
-    going = np.arange(1, len(row))
+    going = np.flatnonzero(head[1:] == head[:-1]) + 1
+    shared[going] = min_bytes
     length = np.minimum(lengths[row] - column, np.roll(lengths[row] - column, 1))
-    for byte in range(texts.shape[1]):
+    for byte in range(min_bytes, texts.shape[1]):
         going = going[(flat[base[going] + byte] == flat[base[going - 1] + byte]) & (length[going] > byte)]
         if not len(going):
             break
         shared[going] += 1
-    return row, column, np.where(shared >= min_bytes, shared, 0)
+    return row, column, shared
 
 
 def maximal_repeats(texts: np.ndarray, lengths: np.ndarray, min_bytes: int):
