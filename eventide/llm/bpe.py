@@ -150,6 +150,7 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
+        self.vocabulary = vocabulary
         self.automaton = Automaton(vocabulary)
         self.characters = str.maketrans(_byte_characters())
         self.words = regex.compile(vocabulary.pattern).findall
@@ -200,6 +201,14 @@ class Encoder(dict):
 _encoders: dict[int, Encoder] = {}
 
 
+def worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """The encoder that this process keeps from task to task, with the words it has met."""
+    if id(vocabulary) not in _encoders:
+        _encoders.clear()
+        _encoders[id(vocabulary)] = Encoder(vocabulary)
+    return _encoders[id(vocabulary)]
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every text and decode it again: rows of (key, n_tokens, ids, decoded).
 
@@ -209,10 +218,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary, its size set by its file
 
     def run(batches):
-        if shared.id not in _encoders:
-            _encoders.clear()
-            _encoders[shared.id] = Encoder(shared.value)
-        encoder = _encoders[shared.id]
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             for part in batches_of(batch, "text", 4 << 20):
                 ids = [encoder.encode(t or "") for t in part.column("text").to_pylist()]

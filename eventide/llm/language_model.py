@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.bpe import Encoder, Vocabulary
+from eventide.llm.bpe import Vocabulary, worker_encoder
 from eventide.llm.text import batches_of, word_hashes
 
 CONTEXT = 16
@@ -247,7 +247,7 @@ def train(
     draw = F.pmod(F.xxhash64(key, text), F.lit(1_000_000)) / 1_000_000
 
     def encoded(batches):
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             for part in batches_of(batch, "text"):
                 yield pa.RecordBatch.from_arrays([pa.array([encoder.encode(t or "") for t in part.column("text").to_pylist()], pa.binary())], ["ids"])
@@ -293,7 +293,7 @@ def score(
 
     def run(batches):
         lm, words = shared.value
-        encoder, tables = Encoder(words), lm.attention.tables()
+        encoder, tables = worker_encoder(words), lm.attention.tables()
         for batch in batches:
             for part in batches_of(batch, "text", 1 << 20):
                 hashes, first = word_hashes(part.column("text"))
