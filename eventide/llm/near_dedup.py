@@ -80,10 +80,10 @@ def shingle_sets(column: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray
         if b - a >= n_words:
             sets.append(np.unique(shingles[a : b - n_words + 1]))
         elif b > a:
-            whole = hashes[a]
-            for h in hashes[a + 1 : b]:
-                whole = mix(whole * np.uint64(3) + h)
-            sets.append(np.array([whole], np.uint64))
+            whole = hashes[a : a + 1]
+            for i in range(a + 1, b):
+                whole = mix(whole * np.uint64(3) + hashes[i : i + 1])
+            sets.append(whole)
         else:
             sets.append(hashes[:0])
     return np.concatenate([*sets, hashes[:0]]), np.cumsum([0, *map(len, sets)])
