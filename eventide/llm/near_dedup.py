@@ -6,11 +6,12 @@ level on an exponentially spaced scale. Equal registers are a sign of similar
 sets, and sketches of two sets merge by taking the larger registers.
 
 Bands of registers form buckets. Every member of a bucket is compared with the
-bucket's centre. Where this leaves a bucket in several parts, one document of
-each part, and then all that are still apart, are compared across the parts. The similarity is first
-estimated from all registers of a pair by maximum likelihood and then worked
-out on the full sets. Equal sets are linked beforehand, so a large group of
-copies enters as a single document.
+bucket's centre. Where this leaves a bucket in several parts, its documents are
+compared across the parts if they share one of their rarest shingles, which
+similar sets must: a passage that many documents share makes no pairs by itself.
+The similarity is first estimated from all registers of a pair by maximum
+likelihood and then worked out on the full sets. Equal sets are linked
+beforehand, so a large group of copies enters as a single document.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +152,14 @@ def _likely(pairs: DataFrame, prints: DataFrame, sketches: Sketches, at_least: f
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _texts(nodes: DataFrame, prints: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``nodes``, which name documents by ``row``, with their texts."""
+    nodes = nodes.join(prints.select("row", "id", "content"), "row")
+    texts = docs.select(F.col(key).alias("_id"), F.xxhash64(text).alias("_content"), F.col(text).alias("text"))
+    found = texts.join(nodes, nodes["id"].eqNullSafe(texts["_id"]) & (nodes["content"] == texts["_content"]))
+    return found.drop("_id", "_content", "id", "content")
+
+
 def _verified(pairs: DataFrame, prints: DataFrame, docs: DataFrame, key: str, text: str, n_words: int, at_least: float) -> DataFrame:
     """Pairs whose full shingle sets have at least the given similarity."""
     percent = round(at_least * 100)
@@ -166,15 +176,68 @@ def _verified(pairs: DataFrame, prints: DataFrame, docs: DataFrame, key: str, te
                     good.append(100 * shared >= percent * (len(x) + len(y) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    names = prints.select("row", "id", "content")
-    nodes = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct().join(names, "row")
-    texts = docs.select(F.col(key).alias("_id"), F.xxhash64(text).alias("_content"), F.col(text).alias("text"))
-    texts = texts.join(nodes, nodes["id"].eqNullSafe(texts["_id"]) & (nodes["content"] == texts["_content"])).select("row", "text")
+    nodes = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    texts = _texts(nodes, prints, docs, key, text)
     for end in "ab":
         pairs = pairs.join(texts.select(F.col("row").alias(end), F.col("text").alias(f"text_{end}")), end)
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _sharing_rare(texts: DataFrame, n_words: int, at_least: float, slots: int = 1 << 20) -> DataFrame:
+    """Pairs (a, b) of rows of different parts that share a shingle early enough in the order from rare to common.
+
+    ``texts`` has the columns (row, part, text). Two sets with a similarity of
+    ``at_least`` have so much in common that their first common shingle, in any
+    fixed order, leaves room for the rest behind it in both sets. The order
+    goes by counts in ``slots`` classes of shingles, a table of fixed size.
+    """
+    percent = round(at_least * 100)
+
+    def count(batches):
+        counts = np.zeros(slots, np.int64)
+        for batch in batches:
+            for part in batches_of(batch, "text", 1 << 20):
+                shingles, _ = shingle_sets(part.column("text"), n_words)
+                counts += np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(slots, np.int64)
+    common[counted["slot"].to_numpy(np.int64)] = counted["n"]
+
+    def rarest(batches):
+        for batch in batches:
+            for part in batches_of(batch, "text", 1 << 20):
+                shingles, starts = shingle_sets(part.column("text"), n_words)
+                sizes = np.diff(starts)
+                owner = np.repeat(np.arange(len(part)), sizes)
+                n = common[(shingles % np.uint64(slots)).astype(np.int64)]
+                order = np.lexsort((shingles, n, owner))
+                place = np.arange(len(order)) - starts[owner]
+                early = (100 * (sizes[owner] - place) >= percent * sizes[owner]) & (n[order] > 1)
+                mine = pa.array(owner[early])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").take(mine), part.column("part").take(mine), pa.array(sizes[owner][early]),
+                     pa.array(place[early]), pa.array(shingles[order][early].view(np.int64))],
+                    ["row", "part", "size", "place", "shingle"],
+                )
+
+    rare = cut_lineage(texts.mapInArrow(rarest, "row long, part long, size long, place long, shingle long"))
+    # The largest part of a shingle's documents meets only those of other parts.
+    shares = rare.groupBy("shingle", "part").count().groupBy("shingle").agg(
+        F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("parts")
+    )
+    rare = rare.join(shares.where("parts > 1"), "shingle")
+    a, b = (rare.select("shingle", "largest", *[F.col(c).alias(f"{c}_{end}") for c in ("row", "part", "size", "place")]) for end in "ab")
+    room = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    fits = room * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+    met = a.where("part_a != largest").drop("largest").alias("x").join(
+        b.drop("largest").alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("part_a") != F.col("part_b")) & fits
+    )
+    return met.select(F.least("row_a", "row_b").alias("a"), F.greatest("row_a", "row_b").alias("b")).distinct()
+
+
 def similar_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", n_words: int = 5, at_least: float = 0.8,
     sketches: Sketches = Sketches(),
@@ -210,31 +273,15 @@ def similar_groups(
         likely = cut_lineage(_likely(candidates, prints, sketches, at_least))
         return _verified(likely, prints, docs, key, text, n_words, at_least)
 
-    def parts_apart(found):
-        """Members of buckets that the links found so far leave in several parts, without the centre."""
-        parts = smallest_reachable(found).withColumnRenamed("node", "row")
-        placed = members.join(parts, "row", "left").withColumn("component", F.coalesce("component", "row"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        return cut_lineage(placed.where("row != centre").join(split.select("bucket"), "bucket", "left_semi").select("bucket", "row", "n_shingles", "component"))
-
-    def across(rows, others):
-        a, b = (
-            x.select("bucket", F.col("row").alias(end), F.col("component").alias(f"of_{end}"), F.col("n_shingles").alias(f"n_{end}"))
-            for x, end in ((rows, "a"), (others, "b"))
-        )
-        met = a.join(b, "bucket").where("of_a != of_b").where(near_sizes("n_a", "n_b"))
-        return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
     found = cut_lineage(links(pairs.distinct()))
-    # One document of each part meets the other parts first: large parts that
-    # are near each other join here, at a cost in proportion to their size.
-    apart = parts_apart(found)
-    speakers = apart.groupBy("bucket", "component").agg(F.min(F.struct(*order, "n_shingles")).alias("s"))
-    speakers = speakers.select("bucket", "component", "s.row", "s.n_shingles")
-    found = cut_lineage(found.union(links(across(apart, speakers))))
-    # Whatever is still apart is compared in full, so that no link is missed.
-    apart = parts_apart(found)
-    found = found.union(links(across(apart, apart)))
+    # What buckets hold of parts that are still apart is compared across them, so that no link is missed.
+    parts = smallest_reachable(found).withColumnRenamed("node", "row")
+    placed = members.join(parts, "row", "left").select("bucket", "row", F.coalesce("component", "row").alias("part"))
+    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    apart = placed.join(split.select("bucket"), "bucket", "left_semi").select("row", "part").distinct()
+    texts = _texts(apart, prints, docs, key, text).persist(StorageLevel.DISK_ONLY)
+    found = cut_lineage(found.union(links(_sharing_rare(texts, n_words, at_least))))
+    texts.unpersist()
     components = smallest_reachable(found.union(copies)).withColumnRenamed("node", "row")
     grouped = prints.select("row", "id", "content", "n_shingles").join(components, "row", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "row"))
