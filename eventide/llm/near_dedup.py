@@ -183,7 +183,7 @@ def _verified(pairs: DataFrame, prints: DataFrame, docs: DataFrame, key: str, te
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def _sharing_rare(texts: DataFrame, n_words: int, at_least: float, slots: int = 1 << 20) -> DataFrame:
+def _sharing_rare(texts: DataFrame, n_words: int, at_least: float, slots: int = 1 << 18) -> DataFrame:
     """Pairs (a, b) of rows of different parts that share a shingle early enough in the order from rare to common.
 
     ``texts`` has the columns (row, part, text). Two sets with a similarity of
@@ -202,9 +202,9 @@ def _sharing_rare(texts: DataFrame, n_words: int, at_least: float, slots: int =
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(slots, np.int64)
-    common[counted["slot"].to_numpy(np.int64)] = counted["n"]
+    common[np.asarray(counted.column("slot"))] = np.asarray(counted.column("n"))
 
     def rarest(batches):
         for batch in batches:
