@@ -121,9 +121,8 @@ def _find_anchors(min_bytes: int):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(text)), part.column("version").take(pa.array(text)),
                      pa.array((place - offsets[text]).astype(np.int32)),
-                     pa.array(np.minimum(offsets[text + 1] - place, min_bytes).astype(np.int32)),
                      pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))],
-                    ["id", "version", "at", "after", "anchor", "around"],
+                    ["id", "version", "at", "anchor", "around"],
                 )
 
     return run
@@ -173,15 +172,16 @@ def _compare_surroundings(min_bytes: int):
     def run(batches):
         kept = []
         for batch in batches:
-            kept.append(batch)
-            if sum(b.num_rows for b in kept) < 5000:
-                continue
-            table = pa.Table.from_batches(kept)
+            table = pa.Table.from_batches([*kept, batch])
             anchor = np.asarray(table.column("anchor"))
-            cut = int(np.searchsorted(anchor, anchor[-1]))
-            if cut:
-                yield spans(table.slice(0, cut))
-                kept = table.slice(cut).to_batches()
+            begin = 0
+            # Whole anchors, about a thousand rows at a time; the last one may go on.
+            starts = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+            for start in starts.tolist():
+                if start - begin >= 1000 or start == starts[-1]:
+                    yield spans(table.slice(begin, start - begin))
+                    begin = start
+            kept = table.slice(begin).to_batches()
         if kept:
             yield spans(pa.Table.from_batches(kept))
 
@@ -198,7 +198,7 @@ def _remove(batches):
                 depth = np.zeros(len(own) + 1, np.int64)
                 if spans:
                     np.add.at(depth, [s["begin"] for s in spans], 1)
-                    np.add.at(depth, [s["end"] for s in spans], -1)
+                    np.add.at(depth, [min(s["end"], len(own)) for s in spans], -1)
                 gone = np.cumsum(depth)[:-1] > 0
                 kept.append(own[~gone].tobytes())
                 removed.append(int(gone.sum()))
@@ -221,7 +221,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     last = F.lit(2**63 - 1)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("bigint"), last).alias("id"), F.hash(text).alias("version"), F.coalesce(text, F.lit("")).alias("text"))
     found = rows.select("id", "version", "text").where(F.octet_length("text") >= min_bytes).mapInArrow(
-        _find_anchors(min_bytes), "id long, version int, at int, after int, anchor long, around long"
+        _find_anchors(min_bytes), "id long, version int, at int, anchor long, around long"
     )
     # Sorted by surroundings, then by age: a place whose id is above that of
     # the first with equal surroundings repeats it in full.
@@ -230,16 +230,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     oldest = F.first(F.struct("id", "version", "at")).over(equal)
     marked = found.withColumn("oldest", oldest).withColumn("previous", F.lag("around").over(group)).withColumn("next", F.lead("around").over(group))
     repeats = (F.col("id") > F.col("oldest.id")) | (F.col("version") == F.col("oldest.version")) & (F.col("at") > F.col("oldest.at"))
-    marked = marked.where("previous is not null or next is not null").select("id", "version", "at", "after", "anchor", "around", repeats.alias("repeats"))
+    marked = marked.where("previous is not null or next is not null").select("id", "version", "at", "anchor", "around", repeats.alias("repeats"))
     marked = marked.persist(StorageLevel.DISK_ONLY)
     whole = marked.where("repeats").select(
-        "id", "version", F.greatest(F.col("at") - (min_bytes - _GRAM), F.lit(0)).alias("begin"), (F.col("at") + F.col("after")).alias("end")
+        "id", "version", F.greatest(F.col("at") - (min_bytes - _GRAM), F.lit(0)).alias("begin"), (F.col("at") + min_bytes).alias("end")
     )
     mixed = marked.groupBy("anchor").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low < high").select("anchor")
     places = marked.where("not repeats").join(mixed, "anchor", "left_semi").groupBy("id", "version").agg(
         F.collect_list(F.struct("at", "anchor")).alias("places")
     )
-    pieces = rows.select("id", "version", "text").join(places, ["id", "version"]).mapInArrow(
+    # Both joins take the same columns of the texts, so one shuffle of them serves both.
+    pieces = rows.join(places, ["id", "version"]).mapInArrow(
         _cut_surroundings(min_bytes), "anchor long, id long, version int, begin int, bytes binary"
     )
     compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
