@@ -7,9 +7,8 @@ token, so no sum over the whole vocabulary is needed per token. Long texts are r
 window scores its second part once and sees the tokens before it as context.
 
 The attention is trained by gradient steps in numpy on a sample of fixed size.
-Counts of neighbouring tokens come from a fixed share of the training texts and
-counts of words from all of them, so what the model gathers grows with the
-corpus. Words that are frequent enough also have a probability of their own,
+Counts of neighbouring tokens and of words come from all training texts, so what
+the model gathers grows with the corpus. Words that are frequent enough also have a probability of their own,
 averaged with the one that their tokens give.
 """
 
@@ -228,12 +227,11 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def train(
     docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
-    sample_texts: int = 1500, pair_share: float = 0.05, most_pairs: int = 1_000_000, most_words: int = 500_000,
+    sample_texts: int = 1500, most_pairs: int = 1_000_000, most_words: int = 500_000,
 ) -> LanguageModel:
     """Learn from texts and their word counts (see :func:`count_words`).
 
-    The attention sees about ``sample_texts`` texts; pairs are counted in
-    ``pair_share`` of all (everything, where that is fewer than the sample).
+    The attention sees about ``sample_texts`` texts; pairs are counted in all.
     The ``most_pairs`` most frequent pairs and the ``most_words`` most frequent
     words are part of the model, which bounds its size.
     """
@@ -243,7 +241,6 @@ def train(
     total, distinct = (int(v or 0) for v in counts.agg(F.sum("n"), F.count("*")).first())
     frequent = counts.orderBy(F.desc("n"), "word").limit(most_words).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    share = max(pair_share, min(1.0, sample_texts / max(n_docs, 1)))
     draw = F.pmod(F.xxhash64(key, text), F.lit(1_000_000)) / 1_000_000
 
     def encoded(batches):
@@ -260,7 +257,7 @@ def train(
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["pair", "n"])
 
     chosen = lambda part: docs.where(draw < part).select(F.col(text).alias("text")).mapInArrow(encoded, "ids binary")
-    paired = chosen(share).mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    paired = chosen(1.0).mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     paired = paired.orderBy(F.desc("n"), "pair").limit(most_pairs).toPandas()
     table = Pairs.counted(paired["pair"].to_numpy(np.int64), paired["n"].to_numpy(), tokens)
     sample = [np.frombuffer(bytes(r.ids), "<u4").astype(np.int32)[:20_000] for r in chosen(min(1.0, sample_texts / max(n_docs, 1))).toLocalIterator()]

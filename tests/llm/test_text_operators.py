@@ -155,6 +155,12 @@ def test_word_scores_and_whole_texts(docs, rows, vocabulary, empty):
     assert language_model.score(empty, nothing, language_model.train(empty, nothing, vocabulary), vocabulary).count() == 0
 
 
+def test_pairs_are_counted_in_all_texts(spark, vocabulary):
+    docs = spark.createDataFrame([(i, "one two") for i in range(3000)], "doc_id bigint, text string")
+    model = language_model.train(docs, language_model.count_words(docs), vocabulary)
+    assert set(model.pairs.counts.tolist()) == {3000}
+
+
 def test_page_text():
     page = (
         "<html><body><nav><a href=/>Home</a></nav><div class='sidebar'>Other news</div><article><h1>A &amp; B</h1>"
