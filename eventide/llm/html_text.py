@@ -1,10 +1,11 @@
 """Main text of web pages by composite text density.
 
 Every element of a page gets a density: its characters per tag, lowered where
-much of the text lies in links. The element whose children have the largest sum
-of densities holds the main text. Only blocks and links count as tags, so bold words
-and line breaks do not change a density. Elements below a threshold are left out of
-the sums: the smallest density on the path from the body to the densest element.
+much of the text lies in links. Only blocks and links count as tags, so bold words
+and line breaks do not change a density. The smallest density on the path from the
+body to the densest element is the threshold. Under every element that reaches it,
+the one whose children have the largest sum of densities is part of the main text, so
+an article keeps all its sections. Elements below the threshold are left out of the sums.
 """
 
 from __future__ import annotations
@@ -39,13 +40,15 @@ _SCOPES = frozenset("ul ol dl table article section div main body".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total", "skipped")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total", "skipped", "best", "main", "inside")
 
     def __init__(self, tag, parent, skipped=False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
         self.content = []  # texts and elements in page order
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.best = None  # of this element and all below it, the one with the largest total
+        self.main = self.inside = False
 
 
 class _Page(HTMLParser):
@@ -127,20 +130,34 @@ def _measure(order: list[_Element]) -> None:
         element.density = chars / tags * log(max(chars / links * tags / link_tags, 1.0)) / log(spread)
 
 
-def main_element(order: list[_Element]) -> _Element:
-    """The element with the largest sum of its children's densities, none below the threshold counting."""
+def main_elements(order: list[_Element]) -> list[_Element]:
+    """The elements that hold the main text, in page order, none inside another."""
     _measure(order)
     densest = max(order, key=lambda x: x.density)
+    if not densest.density:
+        return order[:1]
     threshold, element = densest.density, densest
     while element is not None:
-        threshold = min(threshold, element.density)
+        # Inline elements have no density of their own.
+        threshold = min(threshold, element.density or threshold)
         element = element.parent
     for element in order:
         if element.parent is not None and element.density >= threshold:
             element.parent.total += element.density
-    best = max(order, key=lambda x: x.total)
-    # A page whose text is not divided into elements holds it in the densest one.
-    return best if best.total else densest
+    for element in reversed(order):
+        best, parent = element.best or element, element.parent
+        element.best = element if element.total >= best.total else best
+        if parent is not None and (parent.best is None or element.best.total >= parent.best.total):
+            parent.best = element.best
+    for element in order:
+        if element.density >= threshold:
+            element.best.main = True
+    found = []
+    for element in order:
+        element.inside = element.parent is not None and (element.parent.main or element.parent.inside)
+        if element.main and not element.inside:
+            found.append(element)
+    return found
 
 
 def _blocks(element: _Element) -> list[str]:
@@ -182,7 +199,7 @@ def extract(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    return "\n\n".join(_blocks(main_element(page.order)))
+    return "\n\n".join(text for element in main_elements(page.order) for text in _blocks(element))
 
 
 def main_texts(pages: DataFrame, html: str = "html") -> DataFrame:

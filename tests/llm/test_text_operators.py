@@ -171,6 +171,14 @@ def test_page_text():
     assert html_text.extract("plain words") == "plain words"
 
 
+def test_page_text_keeps_all_sections():
+    paragraphs = [[_text(10 * i + j, 50) for j in range(8)] for i in range(3)]
+    sections = "".join(f"<section><h2>Part {i}</h2>{''.join(f'<p>{t}</p>' for t in own)}</section>" for i, own in enumerate(paragraphs))
+    page = f"<body><nav><a href=/>Home</a></nav><article><h1>A title of the article</h1>{sections}</article><footer>Imprint</footer></body>"
+    want = ["A title of the article", *[t for i, own in enumerate(paragraphs) for t in (f"Part {i}", *own)]]
+    assert html_text.extract(page).split("\n\n") == want
+
+
 def test_best_matches_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.integers(-9, 9, (600, 6)))]
