@@ -6,18 +6,22 @@ follows the latest token. Their weighted mean is the probability of the next
 token, so no sum over the whole vocabulary is needed per token. Long texts are read in overlapping windows: every
 window scores its second part once and sees the tokens before it as context.
 
-The attention is trained by gradient steps in numpy on a sample of fixed size.
-Counts of neighbouring tokens and of words come from all training texts, so what
+The attention is trained by gradient steps in numpy, inside the tasks that hold the
+texts. Every round takes its share of all texts, and every task starts from the same
+parameters; their mean, formed in Spark, begins the next round. Together the rounds read every text once
+and whole. Counts of neighbouring tokens and of words come from all training texts, so what
 the model gathers grows with the corpus. Words that are frequent enough also have a probability of their own,
 averaged with the one that their tokens give.
 """
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,34 +146,74 @@ def _spread(counts: np.ndarray, common: np.ndarray) -> np.ndarray:
     return ((counts + 20 * common[:, None]) / (counts.sum(0) + 20)).astype(np.float32)
 
 
-def train_attention(texts: list[np.ndarray], pairs: Pairs, tokens: int, start: int, end: int, steps: int = 500, batch: int = 48, rate: float = 0.1) -> Attention:
-    """Fit all parameters on a list of token arrays by adaptive gradient steps."""
-    model = Attention.untrained(tokens)
-    if not texts:
-        return model
-    draw = np.random.default_rng(2)
-    seen, following, _ = windows(texts, start, end)
-    common = pairs.common
-    counts = common[:, None] * draw.gamma(1.0, 1.0, model.words.shape) * 100
-    model.words = _spread(counts, common)
-    squares = {name: np.full(getattr(model, name).shape, 1e-3, np.float32) for name in ("embed", "query", "key", "value", "distance", "choice", "mix")}
-    scale = np.float32(1 / np.sqrt(model.query.shape[0]))
-
-    def move(name, gradient, rows=slice(None)):
-        squares[name][rows] += gradient**2
-        getattr(model, name)[rows] -= rate * gradient / np.sqrt(squares[name][rows])
-
-    for step in range(steps):
-        pick = draw.integers(0, len(seen), batch)
-        x, y = seen[pick], following[pick]
+def _sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows from 0 up, and the sum of the values of each."""
+    rows, values = rows.ravel(), values.reshape(-1, values.shape[-1])
+    order = np.argsort(rows, kind="stable")
+    order = order[np.searchsorted(rows[order], 0) :]
+    ordered = rows[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[first], np.add.reduceat(values[order], first)
+
+
+_BY_TOKEN = ("embed", "choice")
+_SHARED = ("query", "key", "value", "distance", "mix")
+
+
+@dataclass
+class Training:
+    """What one round of training hands to the next."""
+
+    model: Attention
+    squares: dict[str, np.ndarray]  # sums of squared gradients of each parameter
+    counts: np.ndarray  # (tokens, parts): expected counts behind ``model.words``
+    steps: int = 0
+
+    @classmethod
+    def begun(cls, pairs: Pairs, tokens: int) -> Training:
+        model = Attention.untrained(tokens)
+        counts = (pairs.common[:, None] * np.random.default_rng(2).gamma(1.0, 1.0, model.words.shape) * 100).astype(np.float32)
+        model.words = _spread(counts, pairs.common)
+        return cls(model, {name: np.full(getattr(model, name).shape, 1e-3, np.float32) for name in _BY_TOKEN + _SHARED}, counts)
+
+    def packed(self) -> np.ndarray:
+        """Parameters and squares as one table: a row for each token, then rows for what all tokens share."""
+        both = (vars(self.model), self.squares)
+        by_token = np.hstack([part[name] for part in both for name in _BY_TOKEN])
+        shared = np.concatenate([part[name].ravel() for part in both for name in _SHARED])
+        return np.vstack([by_token, np.pad(shared, (0, -len(shared) % by_token.shape[1])).reshape(-1, by_token.shape[1])])
+
+    def unpack(self, table: np.ndarray) -> None:
+        tokens, column, at = len(self.counts), 0, 0
+        shared = table[tokens:].ravel()
+        for part in (vars(self.model), self.squares):
+            for name in _BY_TOKEN:
+                width = part[name].shape[1]
+                part[name] = np.ascontiguousarray(table[:tokens, column : column + width], np.float32)
+                column += width
+            for name in _SHARED:
+                part[name] = shared[at : at + part[name].size].reshape(part[name].shape).astype(np.float32)
+                at += part[name].size
+
+    def learn(self, pairs: Pairs, texts: list[np.ndarray], start: int, end: int, batch: int = 192) -> int:
+        """One pass over all windows of the texts in random order; returns how many there are."""
+        seen, following, _ = windows(texts, start, end)
+        order = np.random.default_rng(len(seen)).permutation(len(seen))
+        for pick in np.array_split(order, -(-len(seen) // batch)):
+            self._step(pairs, seen[pick], following[pick])
+        self.model.words = _spread(self.counts, pairs.common)
+        return len(seen)
+
+    def _step(self, pairs: Pairs, x: np.ndarray, y: np.ndarray, rate: float = 0.1) -> None:
+        model, scale = self.model, np.float32(1 / np.sqrt(self.model.query.shape[0]))
         latest, known = x[:, CONTEXT:], (y >= 0)[:, :, None]
         embedded = np.where(x[:, :, None] >= 0, model.embed[x], 0)
         queries, keys, values = embedded[:, CONTEXT:] @ model.query * scale, embedded @ model.key, embedded @ model.value
         attention, read, chosen, joint = _forward(model, pairs, queries, keys, values, x, y)
         share = joint / joint.sum(2, keepdims=True) * known
-        wrong = (chosen * known - share) / batch
-        counts *= 0.995
-        np.add.at(counts, y[known[:, :, 0]], share[known[:, :, 0]][:, :-1])
+        wrong = (chosen * known - share) / np.float32(len(x))
+        rows, expected = _sums(y, share[:, :, :-1])
+        self.counts[rows] += expected
         d_read = wrong @ model.mix.T
         d_value = attention.transpose(0, 2, 1) @ d_read
         d_attention = d_read @ values.transpose(0, 2, 1)
@@ -177,25 +221,67 @@ def train_attention(texts: list[np.ndarray], pairs: Pairs, tokens: int, start: i
         d_query, d_key = d_score @ keys * scale, d_score.transpose(0, 2, 1) @ queries
         d_embed = d_key @ model.key.T + d_value @ model.value.T
         d_embed[:, CONTEXT:] += d_query @ model.query.T
-        rows, inverse = np.unique(x, return_inverse=True)
-        grouped = np.zeros((len(rows), model.embed.shape[1]), np.float32)
-        np.add.at(grouped, inverse.reshape(x.shape), d_embed)
-        latest_rows, inverse = np.unique(latest, return_inverse=True)
-        preferred = np.zeros((len(latest_rows), model.mix.shape[1]), np.float32)
-        np.add.at(preferred, inverse.reshape(latest.shape), wrong)
         flat = lambda a: a.reshape(-1, a.shape[2])
+        everything = slice(None)
         gradients = {
-            "mix": flat(read).T @ flat(wrong), "query": flat(embedded[:, CONTEXT:]).T @ flat(d_query),
-            "key": flat(embedded).T @ flat(d_key), "value": flat(embedded).T @ flat(d_value),
-            "distance": np.bincount(np.maximum(_APART, 0).ravel(), (d_score.sum(0) * (_APART >= 0)).ravel(), _WIDTH).astype(np.float32),
+            "mix": (everything, flat(read).T @ flat(wrong)), "query": (everything, flat(embedded[:, CONTEXT:]).T @ flat(d_query)),
+            "key": (everything, flat(embedded).T @ flat(d_key)), "value": (everything, flat(embedded).T @ flat(d_value)),
+            "distance": (everything, np.bincount(np.maximum(_APART, 0).ravel(), (d_score.sum(0) * (_APART >= 0)).ravel(), _WIDTH).astype(np.float32)),
+            "embed": _sums(x, d_embed), "choice": _sums(latest, wrong),
         }
-        for name, gradient in gradients.items():
-            move(name, gradient)
-        move("embed", grouped[rows >= 0], rows[rows >= 0])
-        move("choice", preferred[latest_rows >= 0], latest_rows[latest_rows >= 0])
-        if step % 10 == 9:
-            model.words = _spread(counts, common)
-    return model
+        for name, (rows, gradient) in gradients.items():
+            self.squares[name][rows] += gradient**2
+            getattr(model, name)[rows] -= rate * gradient / np.sqrt(self.squares[name][rows])
+        self.steps += 1
+        if self.steps % 10 == 0:
+            model.words = _spread(self.counts, pairs.common)
+
+
+def train_attention(encoded: DataFrame, pairs: Pairs, tokens: int, start: int, end: int, rounds: int = 4) -> Attention:
+    """Fit all parameters on the texts of all partitions.
+
+    ``encoded`` has rows of (ids, turn); round ``r`` reads those with turn ``r``.
+    A token's parameters become their mean over the tasks that changed them,
+    weighted by how much text each task read.
+    """
+    context = encoded.sparkSession.sparkContext
+    state, table = Training.begun(pairs, tokens), context.broadcast(pairs)
+    width, parts = state.packed().shape[1], state.counts.shape[1]
+    names = [f"c{i}" for i in range(width + parts)]
+
+    for turn in range(rounds):
+        shared = context.broadcast(state)
+
+        def run(batches, shared=shared):
+            own = copy.deepcopy(shared.value)  # the worker's next task starts from it too
+            read = 0
+            for batch in batches:
+                for part in batches_of(batch, "ids", 1 << 20):
+                    texts = [np.frombuffer(i, "<u4").astype(np.int32) for i in part.column("ids").to_pylist()]
+                    read += own.learn(table.value, texts, start, end)
+            if read:
+                change = (own.packed() - shared.value.packed()) * np.float32(read)
+                counted = np.pad(own.counts - shared.value.counts, ((0, len(change) - tokens), (0, 0)))
+                change = np.hstack([change, counted])
+                rows = np.flatnonzero(change.any(1))
+                columns = [pa.array(np.ascontiguousarray(c)) for c in change[rows].T]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.full(len(rows), read)), *columns], ["row", "read", *names])
+
+        changes = encoded.where(F.col("turn") == turn).select("ids").mapInArrow(run, "row long, read long, " + ", ".join(f"{n} float" for n in names))
+        total = changes.groupBy("row").agg(F.count("*").alias("tasks"), F.sum("read").alias("read"), *[F.sum(n).alias(n) for n in names]).toArrow()
+        shared.unpersist()
+        if not len(total):
+            continue
+        rows, tasks, read = (total.column(n).to_numpy() for n in ("row", "tasks", "read"))
+        change = np.column_stack([total.column(n).to_numpy() for n in names])
+        moved = state.packed()
+        moved[rows] += change[:, :width] / read[:, None]
+        state.unpack(moved)
+        of_token = rows < tokens
+        state.counts *= 0.5
+        state.counts[rows[of_token]] += change[of_token, width:] / tasks.max()
+        state.model.words = _spread(state.counts, pairs.common)
+    return state.model
 
 
 @dataclass
@@ -227,11 +313,12 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def train(
     docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
-    sample_texts: int = 1500, most_pairs: int = 1_000_000, most_words: int = 500_000,
+    rounds: int = 4, most_pairs: int = 1_000_000, most_words: int = 500_000,
 ) -> LanguageModel:
     """Learn from texts and their word counts (see :func:`count_words`).
 
-    The attention sees about ``sample_texts`` texts; pairs are counted in all.
+    Pairs are counted in all texts, and the attention learns from all of them,
+    a part in each of the ``rounds``.
     The ``most_pairs`` most frequent pairs and the ``most_words`` most frequent
     words are part of the model, which bounds its size.
     """
@@ -241,13 +328,13 @@ def train(
     total, distinct = (int(v or 0) for v in counts.agg(F.sum("n"), F.count("*")).first())
     frequent = counts.orderBy(F.desc("n"), "word").limit(most_words).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    draw = F.pmod(F.xxhash64(key, text), F.lit(1_000_000)) / 1_000_000
 
     def encoded(batches):
         encoder = worker_encoder(shared.value)
         for batch in batches:
             for part in batches_of(batch, "text"):
-                yield pa.RecordBatch.from_arrays([pa.array([encoder.encode(t or "") for t in part.column("text").to_pylist()], pa.binary())], ["ids"])
+                ids = pa.array([encoder.encode(t or "") for t in part.column("text").to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([ids, part.column("turn")], ["ids", "turn"])
 
     def pairs(batches):
         for batch in batches:
@@ -256,12 +343,13 @@ def train(
                 found, n = np.unique(np.concatenate([pair_keys(t, start, end) for t in texts]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["pair", "n"])
 
-    chosen = lambda part: docs.where(draw < part).select(F.col(text).alias("text")).mapInArrow(encoded, "ids binary")
-    paired = chosen(1.0).mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    turn = F.pmod(F.xxhash64(key, text), F.lit(rounds)).alias("turn")
+    texts = docs.select(F.col(text).alias("text"), turn).mapInArrow(encoded, "ids binary, turn long").persist(StorageLevel.DISK_ONLY)
+    paired = texts.select("ids").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     paired = paired.orderBy(F.desc("n"), "pair").limit(most_pairs).toPandas()
     table = Pairs.counted(paired["pair"].to_numpy(np.int64), paired["n"].to_numpy(), tokens)
-    sample = [np.frombuffer(bytes(r.ids), "<u4").astype(np.int32)[:20_000] for r in chosen(min(1.0, sample_texts / max(n_docs, 1))).toLocalIterator()]
-    attention = train_attention(sample, table, tokens, start, end)
+    attention = train_attention(texts, table, tokens, start, end, rounds)
+    texts.unpersist()
     return LanguageModel(
         attention, table, frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.float64),
         total + n_docs, distinct + (n_docs > 0), n_docs, start, end,

@@ -139,7 +139,7 @@ def test_bpe_equals_library(spark, vocabulary):
 
 def test_word_scores_and_whole_texts(docs, rows, vocabulary, empty):
     counts = language_model.count_words(docs)
-    model = language_model.train(docs, counts, vocabulary, sample_texts=5)
+    model = language_model.train(docs, counts, vocabulary)
     tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0d]+", (t or "").lower()), None]
     seen = Counter(w for _, t, *_ in rows for w in tokens(t))
     total = sum(seen.values())
@@ -161,6 +161,13 @@ def test_pairs_are_counted_in_all_texts(spark, vocabulary):
     assert set(model.pairs.counts.tolist()) == {3000}
 
 
+def test_attention_learns_from_ends_of_long_texts(spark, vocabulary):
+    docs = spark.createDataFrame([(i, "one two " * 12_000 + "green stone " * 200) for i in range(8)], "doc_id bigint, text string").repartition(2)
+    model = language_model.train(docs, language_model.count_words(docs), vocabulary)
+    late = np.frombuffer(bpe.worker_encoder(vocabulary).encode("two green stone"), "<u4")[1:]
+    assert (model.attention.choice[late] != 0).any(1).all()
+
+
 def test_page_text():
     page = (
         "<html><body><nav><a href=/>Home</a></nav><div class='sidebar'>Other news</div><article><h1>A &amp; B</h1>"
