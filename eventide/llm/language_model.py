@@ -17,7 +17,7 @@ averaged with the one that their tokens give.
 from __future__ import annotations
 
 import copy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -70,19 +70,20 @@ class Pairs:
     common: np.ndarray  # probability of each token anywhere
 
     @classmethod
-    def counted(cls, keys: np.ndarray, counts: np.ndarray, tokens: int) -> Pairs:
+    def counted(cls, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, following: np.ndarray) -> Pairs:
+        """From the most frequent pairs, and from how many of all pairs begin and end with each token."""
         order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.float32)
-        common = np.bincount(keys & 0xFFFFF, counts, tokens) + 0.1
-        return cls(keys, counts, np.bincount(keys >> 20, counts, tokens).astype(np.float32), (common / common.sum()).astype(np.float32))
+        common = following + 0.1
+        return cls(keys[order], counts[order].astype(np.float32), totals.astype(np.float32), (common / common.sum()).astype(np.float32))
 
-    def probability(self, latest: np.ndarray, following: np.ndarray) -> np.ndarray:
+    def probability(self, latest: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities, and the counts behind them: 0 for a pair that is not among the most frequent."""
         found = np.zeros(latest.shape, np.float32)
         if len(self.keys):
             key = latest.astype(np.int64) << 20 | following
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             found = np.where(self.keys[at] == key, self.counts[at], found)
-        return (found + 8 * self.common[following]) / (self.totals[latest] + 8)
+        return (found + 8 * self.common[following]) / (self.totals[latest] + 8), found
 
 
 def pair_keys(text: np.ndarray, start: int, end: int) -> np.ndarray:
@@ -115,7 +116,7 @@ def windows(texts: list[np.ndarray], start: int, end: int) -> tuple[np.ndarray,
 
 
 def _forward(model: Attention, pairs: Pairs, queries, keys, values, seen: np.ndarray, following: np.ndarray):
-    """Attention, what it reads, the weights of the distributions and their shares in the next token's probability."""
+    """Attention, what it reads, the weights of the distributions, their shares in the next token's probability, and its pair's count."""
     latest = seen[:, CONTEXT:]
     attention = queries @ keys.transpose(0, 2, 1)
     attention += np.where(_APART >= 0, model.distance[np.maximum(_APART, 0)], np.float32(-1e9))
@@ -126,19 +127,29 @@ def _forward(model: Attention, pairs: Pairs, queries, keys, values, seen: np.nda
     chosen = model.choice[latest] + read @ model.mix
     np.exp(np.clip(chosen, -60, 60, out=chosen), out=chosen)
     chosen /= chosen.sum(2, keepdims=True)
-    joint = np.concatenate([model.words[following], pairs.probability(latest, following)[:, :, None]], 2) * chosen
-    return attention, read, chosen, joint
+    paired, found = pairs.probability(latest, following)
+    joint = np.concatenate([model.words[following], paired[:, :, None]], 2) * chosen
+    return attention, read, chosen, joint, found
 
 
-def log10_probabilities(model: Attention, pairs: Pairs, tables, texts: list[np.ndarray], start: int, end: int, step: int = 256) -> np.ndarray:
-    """Of all tokens of all texts in order, each text followed by its end."""
+def probabilities(model: Attention, pairs: Pairs, tables, texts: list[np.ndarray], start: int, end: int, step: int = 256):
+    """Of all tokens of all texts in order, each text followed by its end: (probability, pair, by count).
+
+    ``pair`` is -1 where the pair's count is part of the probability. Elsewhere
+    every occurrence of the pair in training adds ``by count`` to the probability.
+    """
     seen, following, _ = windows(texts, start, end)
-    found = np.zeros(following.shape)
+    latest = seen[:, CONTEXT:]
+    found, by_count = np.zeros(following.shape), np.zeros(following.shape)
+    pair = latest.astype(np.int64) << 20 | following
     for i in range(0, len(seen), step):
         x, y = seen[i : i + step], following[i : i + step]
-        joint = _forward(model, pairs, tables[0][x[:, CONTEXT:]], tables[1][x], tables[2][x], x, y)[3]
-        found[i : i + step] = np.log10(joint.sum(2) + 1e-30)
-    return found[following >= 0]
+        _, _, chosen, joint, counts = _forward(model, pairs, tables[0][x[:, CONTEXT:]], tables[1][x], tables[2][x], x, y)
+        found[i : i + step] = joint.sum(2)
+        by_count[i : i + step] = chosen[:, :, -1] / (pairs.totals[x[:, CONTEXT:]] + 8)
+        pair[i : i + step][counts > 0] = -1
+    real = following >= 0
+    return found[real], pair[real], by_count[real]
 
 
 def _spread(counts: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -209,7 +220,7 @@ class Training:
         latest, known = x[:, CONTEXT:], (y >= 0)[:, :, None]
         embedded = np.where(x[:, :, None] >= 0, model.embed[x], 0)
         queries, keys, values = embedded[:, CONTEXT:] @ model.query * scale, embedded @ model.key, embedded @ model.value
-        attention, read, chosen, joint = _forward(model, pairs, queries, keys, values, x, y)
+        attention, read, chosen, joint, _ = _forward(model, pairs, queries, keys, values, x, y)
         share = joint / joint.sum(2, keepdims=True) * known
         wrong = (chosen * known - share) / np.float32(len(x))
         rows, expected = _sums(y, share[:, :, :-1])
@@ -286,7 +297,7 @@ def train_attention(encoded: DataFrame, pairs: Pairs, tokens: int, start: int, e
 
 @dataclass
 class LanguageModel:
-    """Everything that scoring a text needs; each part has a fixed largest size."""
+    """Everything that scoring a text needs; each part but the last has a fixed largest size."""
 
     attention: Attention
     pairs: Pairs
@@ -297,6 +308,7 @@ class LanguageModel:
     ends: int
     start: int
     end: int
+    pair_counts: DataFrame | None  # (pair, n) of all pairs
 
 
 def _word_counts(batches):
@@ -320,7 +332,8 @@ def train(
     Pairs are counted in all texts, and the attention learns from all of them,
     a part in each of the ``rounds``.
     The ``most_pairs`` most frequent pairs and the ``most_words`` most frequent
-    words are part of the model, which bounds its size.
+    words are at hand in every task, which bounds their size; the counts of
+    all others are joined when texts are scored.
     """
     start, end = vocabulary.special["<|startoftext|>"], vocabulary.special["<|endoftext|>"]
     tokens = max(end, start, *vocabulary.ids.values()) + 1
@@ -345,17 +358,30 @@ def train(
 
     turn = F.pmod(F.xxhash64(key, text), F.lit(rounds)).alias("turn")
     texts = docs.select(F.col(text).alias("text"), turn).mapInArrow(encoded, "ids binary, turn long").persist(StorageLevel.DISK_ONLY)
-    paired = texts.select("ids").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    paired = paired.orderBy(F.desc("n"), "pair").limit(most_pairs).toPandas()
-    table = Pairs.counted(paired["pair"].to_numpy(np.int64), paired["n"].to_numpy(), tokens)
+    paired = texts.select("ids").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).persist(StorageLevel.DISK_ONLY)
+
+    def by_token(token):
+        found = paired.groupBy(token.alias("token")).agg(F.sum("n").alias("n")).toArrow()
+        return np.bincount(found.column("token").to_numpy(), found.column("n").to_numpy(), tokens)
+
+    most = paired.orderBy(F.desc("n"), "pair").limit(most_pairs).toArrow()
+    table = Pairs.counted(
+        most.column("pair").to_numpy(), most.column("n").to_numpy(),
+        by_token(F.shiftright("pair", 20)), by_token(F.col("pair").bitwiseAND(F.lit(0xFFFFF))),
+    )
     attention = train_attention(texts, table, tokens, start, end, rounds)
     texts.unpersist()
     return LanguageModel(
         attention, table, frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.float64),
-        total + n_docs, distinct + (n_docs > 0), n_docs, start, end,
+        total + n_docs, distinct + (n_docs > 0), n_docs, start, end, paired,
     )
 
 
+# What a row of a text's parts stands for: the text with all that is scored at
+# once, a word to look up, a word with a known count, a pair to look up.
+_TEXT, _WORD, _COUNTED, _PAIR = range(4)
+
+
 def score(
     docs: DataFrame, counts: DataFrame, model: LanguageModel, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
     word_weight: float = 0.5,
@@ -364,10 +390,14 @@ def score(
 
     ``n_tokens`` counts words and the end. ``base_score`` is what the words'
     counts alone give, with 0.1 added to each count; ``n_known`` how many tokens
-    were counted in training. ``word_weight`` is the share of a frequent word's own
+    were counted in training. ``word_weight`` is the share of a word's own
     probability. Null counts as an empty text, of which only the end is scored.
+
+    Words whose own count and pairs are all at hand are scored at once. The
+    others go through a join with all counts, a row for the word and one for each
+    pair that is looked up.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model, vocabulary))  # of bounded size, see train()
+    shared = docs.sparkSession.sparkContext.broadcast((replace(model, pair_counts=None), vocabulary))  # of bounded size, see train()
     floor = 0.1 * (model.distinct + 1) + model.total
 
     def frequent(hashes):
@@ -389,49 +419,59 @@ def score(
                     ids.append(np.frombuffer(b"".join(chunks), "<u4").astype(np.int32))
                     lengths += [len(c) // 4 for c in chunks]
                     lengths.append(1)
-                by_token = log10_probabilities(lm.attention, lm.pairs, tables, ids, lm.start, lm.end)
-                ends = np.cumsum(lengths)
-                sums = np.concatenate([[0], np.cumsum(by_token)])
+                found, pair, by_count = probabilities(lm.attention, lm.pairs, tables, ids, lm.start, lm.end)
+                lengths = np.array(lengths)
+                ends, word_of = np.cumsum(lengths), np.repeat(np.arange(len(lengths)), lengths)
+                asked = np.flatnonzero(pair >= 0)
+                logs = np.log10(found + 1e-30)
+                logs[asked] = 0
+                sums = np.concatenate([[0], np.cumsum(logs)])
                 by_word = sums[ends] - sums[ends - lengths]
                 # Ends of texts stand between the words of one text and the next.
                 own = np.insert(known, first[1:], lm.ends)
+                names = np.insert(hashes.view(np.int64), first[1:], 0)
+                is_word = np.insert(np.ones(len(known), bool), first[1:], False)
                 text_of = np.repeat(np.arange(len(part)), np.diff(first) + 1)
-                both = word_weight * own / max(lm.total, 1) + (1 - word_weight) * 10.0**np.maximum(by_word, -290)
-                both = np.where(by_word < -290, by_word, np.log10(both))
-                base = np.where(own > 0, np.log10((own + 0.1) / floor), 0)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("content"), pa.array(np.diff(first) + 1, pa.int64()),
-                     pa.array(np.bincount(text_of, own > 0, len(part)).astype(np.int64)),
-                     pa.array(np.bincount(text_of, base, len(part))), pa.array(np.bincount(text_of, both, len(part)))],
-                    ["id", "content", "n_tokens", "n_known", "base_score", "score"],
-                )
-
-    def rare(batches):
-        for batch in batches:
-            for part in batches_of(batch, "text"):
-                hashes, first = word_hashes(part.column("text"))
-                text_of = np.repeat(np.arange(len(part)), np.diff(first))
-                keep = frequent(hashes) == 0
-                pair, n = np.unique(np.rec.fromarrays([text_of[keep], hashes[keep]], names="text,word"), return_counts=True)
-                # One row without a word per text tells how often the text is repeated.
-                at = np.concatenate([pair["text"], np.arange(len(part))]).astype(np.int64)
-                word = pa.array(np.concatenate([pair["word"], np.zeros(len(part), np.uint64)]).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(at)), part.column("content").take(pa.array(at)), word, pa.array(np.concatenate([n, np.zeros(len(part), np.int64)]))],
-                    ["id", "content", "word", "times"],
-                )
-
-    kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
-    scored = rows.mapInArrow(run, f"id {kind}, content long, n_tokens long, n_known long, base_score double, score double")
-    others = rows.mapInArrow(rare, f"id {kind}, content long, word long, times long").join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    others = others.groupBy("id", "content").agg(
-        F.sum(F.when(F.col("times") == 0, 1)).alias("copies"), F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((n + 0.1) / floor)).alias("more_base"),
-    ).withColumnsRenamed({"id": "_id", "content": "_content"})
-    joined = scored.join(others, scored["id"].eqNullSafe(others["_id"]) & (scored["content"].eqNullSafe(others["_content"])))
-    return joined.select(
-        F.col("id").alias(key), "n_tokens", (F.col("n_known") + (F.col("more_known") / F.col("copies")).cast("bigint")).alias("n_known"),
-        (F.col("base_score") + F.col("more_base") / F.col("copies")).alias("base_score"), "score",
+                unknown = is_word & (own == 0)
+                later = unknown.copy()
+                later[word_of[asked]] = True
+                with np.errstate(divide="ignore"):
+                    both = np.where(own > 0, np.log10(word_weight * own / max(lm.total, 1) + (1 - word_weight) * 10.0**by_word), np.log10(1 - word_weight) + by_word)
+                base = np.where(unknown, 0, np.log10((own + 0.1) / floor))
+                per_text = lambda values: np.bincount(text_of, values, len(part))
+                words_later, rows = np.flatnonzero(later), part.column("row").to_numpy()
+                text = np.concatenate([np.arange(len(part)), text_of[words_later], text_of[word_of[asked]]])
+                nothing = np.zeros(len(text) - len(part))
+                place = np.concatenate([np.full(len(part), -1), words_later, word_of[asked]])
+                kind = np.concatenate([np.full(len(part), _TEXT), np.where(unknown[words_later], _WORD, _COUNTED), np.full(len(asked), _PAIR)])
+                columns = {
+                    "row": rows[text], "id": part.column("id").take(pa.array(text, mask=kind != _TEXT)), "place": place, "kind": kind,
+                    # Rows that look nothing up have a key only to spread them.
+                    "key": np.concatenate([rows, np.where(unknown, names, rows[text_of] + np.arange(len(own)))[words_later], pair[asked]]),
+                    "n_tokens": np.concatenate([np.diff(first) + 1, nothing]).astype(np.int64),
+                    "n_known": np.concatenate([per_text(own > 0), nothing]).astype(np.int64),
+                    "x": np.concatenate([per_text(base), by_word[words_later], found[asked]]),
+                    "y": np.concatenate([per_text(np.where(later, 0, both)), own[words_later], by_count[asked]]),
+                }
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns))
+
+    id_kind = docs.schema[key].dataType.simpleString()
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
+    parts = rows.mapInArrow(run, f"row long, id {id_kind}, place long, kind long, key long, n_tokens long, n_known long, x double, y double")
+    all_counts = counts.select(F.lit(_WORD).cast("long").alias("kind"), F.col("word").alias("key"), "n").union(
+        model.pair_counts.select(F.lit(_PAIR).cast("long"), "pair", "n")
+    )
+    n, x, y = F.coalesce("n", F.lit(0)), F.col("x"), F.col("y")
+    of = lambda kind, value: F.when(F.col("kind") == kind, value)
+    places = parts.join(all_counts, ["kind", "key"], "left").groupBy("row", "place").agg(
+        F.max("id").alias("id"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.coalesce(of(_WORD, (n > 0).cast("int")), F.lit(0))).alias("n_known"),
+        F.sum(of(_TEXT, x).when(F.col("kind") == _WORD, F.log10((n + 0.1) / floor)).otherwise(0)).alias("base_score"),
+        F.sum(of(_TEXT, y)).alias("score"), F.sum(of(_WORD, n.cast("double")).when(F.col("kind") == _COUNTED, y)).alias("own"),
+        F.sum(of(_PAIR, F.log10(x + y * n + 1e-30)).when(F.col("kind") != _TEXT, x)).alias("by_word"),
     )
+    mixed = F.log10(F.lit(word_weight) * F.col("own") / max(model.total, 1) + F.lit(1 - word_weight) * F.pow(F.lit(10.0), "by_word"))
+    of_word = F.when(F.col("own") > 0, mixed).otherwise(F.log10(F.lit(1 - word_weight)) + F.col("by_word"))
+    return places.groupBy("row").agg(
+        F.max("id").alias(key), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.sum("base_score").alias("base_score"), F.sum(F.coalesce("score", of_word)).alias("score"),
+    ).drop("row")

@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -168,6 +169,15 @@ def test_attention_learns_from_ends_of_long_texts(spark, vocabulary):
     assert (model.attention.choice[late] != 0).any(1).all()
 
 
+def test_rare_words_and_pairs_keep_their_counts(docs, vocabulary):
+    counts = language_model.count_words(docs)
+    model = language_model.train(docs, counts, vocabulary)
+    few = replace(model, words=model.words[:3], word_counts=model.word_counts[:3], pairs=replace(model.pairs, keys=model.pairs.keys[::9], counts=model.pairs.counts[::9]))
+    whole, joined = (sorted(language_model.score(docs, counts, m, vocabulary).collect(), key=str) for m in (model, few))
+    assert [r.doc_id for r in joined] == [r.doc_id for r in whole]
+    assert [r.score for r in joined] == pytest.approx([r.score for r in whole], rel=1e-4)
+
+
 def test_page_text():
     page = (
         "<html><body><nav><a href=/>Home</a></nav><div class='sidebar'>Other news</div><article><h1>A &amp; B</h1>"
