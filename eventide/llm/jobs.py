@@ -8,7 +8,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import bpe, exact_dedup, html_text, language_model, mixing, near_dedup, repeats, top_k, toxicity
+from eventide.llm import (
+    bpe, byte_bpe, exact_dedup, fill_middle, html_text, language_model, lexical_search, mixing, near_dedup, repeats, top_k, toxicity,
+)
 from eventide.sources.tables import read_table
 
 
@@ -88,3 +90,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def texts_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text put back in order."""
+    turned = fill_middle.rearrange(read_table(spark, folder, "documents"))
+    return turned.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the bytes decoded from them.
+
+    ``ranks`` is the file of ranks, by default ``byte_bpe_multi_50k.tiktoken`` in ``TOKENIZER_DIR``.
+    """
+    known = byte_bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), known), known)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words, to find leaked test questions."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
