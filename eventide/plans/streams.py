@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.decoding import decode_windowable
-from eventide.plans.bronze import TOPIC_SILVER_1M_SQL, WINDOWABLE_EVENTS_SQL
-from eventide.operators.lateness import dropped_rows
 from eventide.operators.rollup import user_rollup
 from eventide.plans.gold_job import refresh_gold, write_gold
 from eventide.schemas import CLOUD, CONTAINER, DEFAULT, PROGRESS_SCHEMA, SHARED_EVENTS_SCHEMA, SILVER_SCHEMA, Profile
 from eventide.sources.events import typed_events
-from eventide.sources.tables import read_gold, read_layer, read_silver, read_table, table_path
+from eventide.sources.tables import read_gold, read_layer, read_silver
 from eventide.sources.topic import table_stream
 from eventide.streaming import jobs
 from eventide.streaming.audit import audit_totals
@@ -77,19 +75,6 @@ def topic_silver_stream_container(spark: SparkSession, folder: str) -> DataFrame
     return read_silver(spark, silver)
 
 
-def topic_stream_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact rows one run of the topic-to-silver stream dropped as late.
-
-    Derived from the run's input and its emitted silver (see
-    :func:`eventide.operators.lateness.dropped_rows`); the final watermark is
-    the one in force for the run's last micro-batch.
-    """
-    silver, audit = _topic_silver(spark, folder, DEFAULT, "batch")
-    final = read_layer(spark, audit, PROGRESS_SCHEMA).agg(F.max("watermark")).first()[0]
-    valid = decode_windowable(read_table(spark, folder, "ad_messages"), keep=["partition", "offset", "timestamp"])
-    return dropped_rows(valid, read_silver(spark, silver), F.lit(final).cast("timestamp"), DEFAULT.window)
-
-
 def topic_stream_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One run of the topic-to-silver stream: rows read, silver rows written, micro-batches."""
     _, audit = _topic_silver(spark, folder, DEFAULT, "batch")
@@ -205,34 +190,6 @@ def events_stream_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(gold).select("user_id", "total_revenue", "total_events")
 
 
-def gold_refresh_while_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold refresh running while the silver stream appends to the same folder.
-
-    Silver starts with the stored silver history; the topic stream appends
-    its closed windows batch by batch. One refresh runs while the stream is
-    active (it sees whatever batches are committed), the next after it ends;
-    the last gold is returned.
-    """
-    silver = new_folder(spark, "silver")
-    read_layer(spark, table_path(folder, "silver_windows"), SILVER_SCHEMA).write.parquet(f"{silver}/batch_id=-1")
-    gold = new_folder(spark, "gold")
-    runs = new_folder(spark, "job_runs")
-    query = jobs.start_silver(
-        spark,
-        jobs.decoded_events(_topic_stream(spark, folder)),
-        silver,
-        new_folder(spark, "checkpoint"),
-        DEFAULT,
-        "batch",
-        partitions=state_partitions(spark),
-        state_store="rocksdb",
-    )
-    refresh_gold(spark, silver, gold, runs)
-    jobs.run(spark, query)
-    refresh_gold(spark, silver, gold, runs)
-    return read_gold(spark, gold)
-
-
 # Reference SQL (DuckDB, over views named like the tables) for the jobs above,
 # exact when event times arrive in order: gold over the windows the final
 # watermark closed.
@@ -251,10 +208,3 @@ WITH silver AS (
 SELECT (SELECT count(*) FROM events) AS input_rows,
        (SELECT count(*) FROM silver
         WHERE window_end_us <= (SELECT epoch_us(max(ts)) - 600000000 FROM events)) AS output_rows"""
-GOLD_REFRESH_WHILE_STREAMING_SQL = f"""
-WITH streamed AS (
-  SELECT user_id, avg_value, event_count FROM ({TOPIC_SILVER_1M_SQL})
-  WHERE epoch_us(window_end) <= (SELECT epoch_us(max("timestamp")) - 60000000 FROM ({WINDOWABLE_EVENTS_SQL}))),
-history AS (SELECT user_id, avg_value, event_count FROM silver_windows)
-SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
-FROM (SELECT * FROM history UNION ALL SELECT * FROM streamed) GROUP BY user_id"""

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from eventide.schemas import GOLD_SCHEMA, SILVER_SCHEMA
+from eventide.sources.batches import file_system, finished_batches
 from eventide.workspace import parallelism
 
 
@@ -43,28 +44,31 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType, c
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
-def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_layer(spark: SparkSession, path: str, schema: T.StructType, root: str | None = None) -> DataFrame:
     """Read a layer folder with an explicit schema.
 
     A folder that does not exist yet, or holds no data files, reads as no rows
     with the right columns, so a rollup can run before the first window has
-    closed. A path whose parent folder is missing too is taken for a wrong one
-    and raises ``FileNotFoundError``; so does any other failure (a wrong
-    scheme, no access) with its own error.
+    closed. ``root`` is the folder that must be there (default: the layer's
+    parent); without it the path is taken for a wrong one and raises
+    ``FileNotFoundError``. Object stores keep no empty folders: name a root there
+    that always holds something. Other failures (a wrong scheme, no access) raise
+    their own errors. Of a layer made of batches, finished batches are read.
     """
     if not _path_exists(spark, path):
-        parent = path.rstrip("/").rpartition("/")[0]
-        if parent and not _path_exists(spark, parent):
-            raise FileNotFoundError(f"neither {path} nor its parent folder exists")
+        root = root or path.rstrip("/").rpartition("/")[0]
+        if root and not _path_exists(spark, root):
+            raise FileNotFoundError(f"neither {path} nor {root} exists")
+        return literal_rows(spark, [], schema)
+    batches = finished_batches(spark, path)
+    if batches == []:
         return literal_rows(spark, [], schema)
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(schema).parquet(*[f"{path}/{batch}" for batch in batches or [""]])
     except AnalysisException as exc:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
             return literal_rows(spark, [], schema)
@@ -72,9 +76,9 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
+def read_silver(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Silver: (window struct, user_id int, avg_value, event_count)."""
-    return read_layer(spark, path, SILVER_SCHEMA)
+    return read_layer(spark, path, SILVER_SCHEMA, root)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

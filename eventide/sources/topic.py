@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.schemas import TOPIC_SCHEMA
+from eventide.sources.batches import file_system
 from eventide.sources.tables import table_path
 from eventide.workspace import parallelism
 
@@ -90,8 +91,7 @@ def table_stream(
     it is, with no shuffle.
     """
     path = table_path(folder, name)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     if not fs.exists(hadoop_path):
         raise FileNotFoundError(path)
     if fs.getFileStatus(hadoop_path).isDirectory():

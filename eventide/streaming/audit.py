@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import threading
+from collections import namedtuple
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -25,6 +26,9 @@ from eventide.sources.tables import literal_rows
 
 OUTPUT_METRIC = "sink_rows"
 
+# One progress report, in the layout of the progress table.
+Report = namedtuple("Report", PROGRESS_SCHEMA.names)
+
 
 def observe_output(df: DataFrame) -> DataFrame:
     """Count the rows handed to the sink in each micro-batch."""
@@ -49,8 +53,9 @@ class ProgressRecorder(StreamingQueryListener):
     def __init__(self) -> None:
         self._rows: dict[str, list[tuple]] = {}
         self._done: dict[str, threading.Event] = {}
-        self._runs: set[str] = set()
+        self._latest: dict[str, int] = {}  # by run, the last batch reported
         self._lock = threading.Lock()
+        self._news = threading.Condition(self._lock)
         self._starting = 0
 
     @contextmanager
@@ -85,9 +90,8 @@ class ProgressRecorder(StreamingQueryListener):
         states = p.stateOperators or []
         durations = p.durationMs or {}
         with self._lock:
-            first_of_run = str(p.runId) not in self._runs
-            self._runs.add(str(p.runId))
-        row = (
+            first_of_run = str(p.runId) not in self._latest
+        row = Report(
             qid,
             str(p.runId),
             p.name,
@@ -105,8 +109,10 @@ class ProgressRecorder(StreamingQueryListener):
             int(written),
             json.dumps([json.loads(s.json) for s in p.sources]),
         )
-        with self._lock:
+        with self._news:
             self._rows[qid].append(row)
+            self._latest[str(p.runId)] = int(p.batchId)
+            self._news.notify_all()
 
     def onQueryTerminated(self, event) -> None:
         with self._lock:
@@ -123,6 +129,17 @@ class ProgressRecorder(StreamingQueryListener):
             raise TimeoutError(f"the end of query {query_id} was not reported within {timeout} s")
         return self.drain(query_id)
 
+    def catch_up(self, query, timeout: float = 60.0) -> list[tuple]:
+        """Take the reports of a running query up to the latest batch it has finished.
+
+        Reports arrive a moment after their batch; ``TimeoutError`` is raised if that takes too long.
+        """
+        last, run = query.lastProgress, str(query.runId)
+        with self._news:
+            if last and not self._news.wait_for(lambda: self._latest.get(run, -1) >= last.batchId, timeout):
+                raise TimeoutError(f"batch {last.batchId} of query {query.id} was not reported within {timeout} s")
+        return self.drain(str(query.id))
+
     def drain(self, query_id: str) -> list[tuple]:
         """Take the reports collected so far; a long-running query's audit is
         appended in pieces this way instead of growing in driver memory."""

@@ -56,13 +56,16 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 @contextmanager
-def query_settings(spark: SparkSession, partitions: int | None = None, state_store: str | None = None):
+def query_settings(
+    spark: SparkSession, partitions: int | None = None, state_store: str | None = None, no_data_batches: bool | None = None
+):
     """Start queries with their own state settings, leaving the session as it was.
 
     A streaming query copies the session settings when it starts, and its
     first run fixes the number of state partitions in the checkpoint.
     ``state_store="rocksdb"`` keeps window state in RocksDB on local disk
     (with changelog checkpoints) instead of on the JVM heap, for large state.
+    ``no_data_batches=False`` lets windows wait for the next messages to be closed.
     """
     wanted = {}
     if partitions is not None:
@@ -70,6 +73,8 @@ def query_settings(spark: SparkSession, partitions: int | None = None, state_sto
     if state_store == "rocksdb":
         wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
         wanted["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    if no_data_batches is not None:
+        wanted["spark.sql.streaming.noDataMicroBatches.enabled"] = str(no_data_batches).lower()
     before = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():
         spark.conf.set(k, v)

@@ -7,12 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from eventide.sources.batches import add_batch
+
 
 def batch_folder_sink(path: str, rows_per_file: int = 2_000_000) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler appending each micro-batch to ``path``, replay-safe.
 
-    Each batch goes to its own ``batch_id=<query>-<batch>`` sub-folder, written
-    with overwrite, so a batch delivered twice after a restart leaves one copy.
+    Each batch goes to its own ``batch_id=<query>-<batch>`` sub-folder. Readers of
+    the layer see it once it is finished, and a finished batch that is delivered
+    again after a restart stays as it is (see :mod:`eventide.sources.batches`).
     The query's id belongs to its checkpoint: a query with a new checkpoint
     counts its batches from 0 again and adds to what is there. An
     empty batch writes no file. The batch is cached and counted in full before
@@ -28,7 +31,7 @@ def batch_folder_sink(path: str, rows_per_file: int = 2_000_000) -> Callable[[Da
             if rows > 0:
                 files = max(1, -(-rows // rows_per_file))
                 query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-                cached.coalesce(files).write.mode("overwrite").parquet(f"{path}/batch_id={query}-{batch_id}")
+                add_batch(cached.coalesce(files), path, f"{query}-{batch_id}")
         finally:
             cached.unpersist()
 
