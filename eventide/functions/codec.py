@@ -37,6 +37,15 @@ def _wrapped(value: Column) -> Column:
     return F.concat(F.lit('{"event":'), payload_text(value), F.lit(',"complete":1}'))
 
 
+def _is_alone(value: Column) -> Column:
+    """Whether no further fields follow the payload's object, as in ``{...},"b":2``.
+
+    They would pass for fields of the wrapping object, so its keys are counted where that can be the case.
+    """
+    may_follow = payload_text(value).rlike(r'\}\s*,\s*"')
+    return F.when(may_follow, F.size(F.json_object_keys(_wrapped(value))) == 2).otherwise(True)
+
+
 def decode_payload(value: Column) -> Column:
     """Decode payload bytes into a struct<user_id int, value double, timestamp timestamp>.
 
@@ -50,7 +59,7 @@ def decode_payload(value: Column) -> Column:
     parsed = F.from_json(_wrapped(value), whole, DECODE_OPTIONS)
     # Only rows that the parser leaves without a time are looked at again.
     unquoted = payload_text(value).rlike(r'"timestamp"\s*:\s*-?\d')
-    seconds = F.when(unquoted, F.get_json_object(payload_text(value), "$.timestamp").try_cast("double"))
+    seconds = F.when(unquoted, F.from_json(payload_text(value), "timestamp double", DECODE_OPTIONS)["timestamp"])
     from_number = F.when(F.abs(seconds) < 1e11, F.timestamp_micros(F.round(seconds * 1_000_000).cast("bigint")))
     # A time of day without a date is read as today's; only recent times need the test.
     dateless = F.coalesce(payload_text(value).rlike(r'"timestamp"\s*:\s*"\s*T?\d{1,2}:'), F.lit(False))
@@ -59,7 +68,7 @@ def decode_payload(value: Column) -> Column:
         time = row["event"]["timestamp"]
         time = F.when(time.isNull(), from_number).when((time > F.date_sub(F.current_date(), 2)) & dateless, F.lit(None)).otherwise(time)
         event = F.struct(row["event"]["user_id"].alias("user_id"), row["event"]["value"].alias("value"), time.alias("timestamp"))
-        return F.when((row["complete"] == 1) & row["event"].isNotNull(), event)
+        return F.when((row["complete"] == 1) & row["event"].isNotNull() & _is_alone(value), event)
 
     # Going through an array parses the payload once for all fields.
     return F.get(F.transform(F.array(parsed), strict), F.lit(0))
@@ -67,7 +76,7 @@ def decode_payload(value: Column) -> Column:
 
 def _is_object(value: Column) -> Column:
     parsed = F.from_json(_wrapped(value), "event struct<user_id string>, complete int", DECODE_OPTIONS)
-    return F.coalesce(parsed["event"].isNotNull() & (parsed["complete"] == 1), F.lit(False))
+    return F.coalesce(parsed["event"].isNotNull() & (parsed["complete"] == 1) & _is_alone(value), F.lit(False))
 
 
 def defect_reason(value: Column, decoded_time: Column) -> Column:

@@ -69,3 +69,8 @@ def event_time(column: Column, data_type) -> Column:
         time = F.when(zoned, F.try_to_timestamp(column)).otherwise(ntz_as_utc(column.try_cast("timestamp_ntz")))
         return F.when(column.rlike(r"^\s*[+-]?\d{4}"), time)
     return column.cast("timestamp")
+
+
+def utc_date(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))

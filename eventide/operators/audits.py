@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timefn import duration_micros
@@ -44,37 +44,49 @@ def gold_duplicate_users(gold: DataFrame) -> DataFrame:
 SILVER_CHECKS = ["null_window", "bad_span", "unaligned", "bad_count", "nan_avg"]
 
 
-def silver_violations(silver: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Silver rows that break the layout for ``window``-sized windows, with the first reason.
-
-    Reasons in order: null_window (window, start or end null), bad_span (end
-    minus start is not the size), unaligned (start not a multiple of the size
-    since the epoch), bad_count (event_count null or below 1), nan_avg.
-    A null user_id or avg_value is valid.
-    """
+def _layout_break(window: str) -> Column:
+    """The first reason why a silver row breaks the layout of ``window``-sized windows; null if it does not."""
     size = duration_micros(window)
     start = F.col("window.start")
     end = F.col("window.end")
     start_us = F.unix_micros(start)
-    reason = (
+    return (
         F.when(F.col("window").isNull() | start.isNull() | end.isNull(), F.lit("null_window"))
         .when(F.unix_micros(end) - start_us != F.lit(size), F.lit("bad_span"))
         .when(F.pmod(start_us, F.lit(size)) != 0, F.lit("unaligned"))
         .when(F.col("event_count").isNull() | (F.col("event_count") < 1), F.lit("bad_count"))
         .when(F.isnan(F.col("avg_value")), F.lit("nan_avg"))
     )
+
+
+def silver_violations(silver: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Silver rows that break the layout for ``window``-sized windows, with the first reason.
+
+    Reasons in order: null_window (window, start or end null), bad_span (end
+    minus start is not the size), unaligned (start not a multiple of the size
+    since the epoch), bad_count (event_count null or below 1), nan_avg.
+    A null user_id or avg_value is valid.
+    """
     return (
         silver.select(
-            start.alias("window_start"),
-            end.alias("window_end"),
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             "user_id",
             "avg_value",
             "event_count",
-            reason.alias("reason"),
+            _layout_break(window).alias("reason"),
         ).where(F.col("reason").isNotNull())
     )
 
 
+def clean_silver(silver: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Silver without the rows that break the layout, and without copies of rows.
+
+    Rows for one window and user with different values come from separate runs; all are kept.
+    """
+    return silver.where(_layout_break(window).isNull()).distinct()
+
+
 def counts_row(named_counts: dict[str, DataFrame]) -> DataFrame:
     """One row with the row count of each named DataFrame, as bigint columns.
 

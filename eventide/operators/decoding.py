@@ -48,6 +48,22 @@ def decode_windowable(messages: DataFrame, keep: list[str] | None = None) -> Dat
     return messages.select(*_carried(keep), F.inline(kept))
 
 
+def distinct_events(messages: DataFrame) -> DataFrame:
+    """Decoded events with a time, one row per different payload, and how many ``repeats`` were left out.
+
+    Events carry no id, so the payload's SHA-256 digest stands for one: landed copies and
+    producer retries have the same bytes, two alike events of other bytes stay apart.
+    Digests and decoded fields are grouped, not payloads, and repeats are combined on every task.
+    """
+    digested = messages.withColumn("digest", F.unhex(F.sha2("value", 256)))
+    return (
+        decode_windowable(digested, keep=["digest"])
+        .groupBy("digest", "user_id", "value", "timestamp")
+        .agg((F.count(F.lit(1)) - 1).alias("repeats"))
+        .drop("digest")
+    )
+
+
 def with_defect_reason(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields and, for those without a time, a reason."""
     decoded = messages.select(

@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from eventide.operators import decoding, lateness, report, rollup, windows
+from eventide.operators import archive, campaigns, decoding, lateness, report, rollup, windows
 from eventide.operators.audits import counts_row
 from eventide.sources.tables import read_table, spread
 from eventide.workspace import new_folder
@@ -142,6 +141,23 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def archived_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the topic by arrival date, each message once, and report copies and gaps per day and partition."""
+    messages = topic_table(spark, folder)
+    archive.archive_messages(messages, new_folder(spark, "archive"))
+    return archive.arrival_report(messages)
+
+
+def topic_gold_of_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold straight from the topic with landed copies and producer retries counted once."""
+    return rollup.rollup_of_distinct_events(topic_table(spark, folder))
+
+
+def topic_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, users and revenue per campaign and day."""
+    return campaigns.campaign_metrics(topic_table(spark, folder))
+
+
 
 # Reference SQL (DuckDB, over views named like the tables) for the jobs above.
 # The topic decoded the permissive way: fields of the wrong type are null, a
@@ -280,3 +296,21 @@ SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT
 FROM silver
 WHERE epoch_us(window_end) <= (SELECT epoch_us(max("timestamp")) - 60000000 FROM ({WINDOWABLE_EVENTS_SQL}))
 GROUP BY user_id"""
+ARCHIVED_TOPIC_SQL = """
+WITH m AS (SELECT "partition", "offset", min(timezone('UTC', "timestamp"))::DATE AS arrival_date, count(*) - 1 AS copies
+           FROM ad_messages GROUP BY ALL),
+g AS (SELECT *, "offset" - 1 - lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS missing FROM m)
+SELECT arrival_date, "partition", count(*) AS messages, CAST(sum(copies) AS BIGINT) AS copies, min("offset") AS first_offset,
+       max("offset") AS last_offset, CAST(coalesce(sum(missing), 0) AS BIGINT) AS missing_offsets
+FROM g GROUP BY ALL"""
+TOPIC_GOLD_OF_DISTINCT_EVENTS_SQL = f"""
+WITH e AS (SELECT payload, user_id, value, "timestamp", count(*) - 1 AS repeats
+           FROM ({TOPIC_DECODED_SQL}) WHERE "timestamp" IS NOT NULL GROUP BY ALL),
+w AS (SELECT user_id, avg(value) AS mean, count(*) AS n, sum(repeats) AS repeats
+      FROM e GROUP BY user_id, epoch_us("timestamp") // 60000000)
+SELECT user_id, avg(mean) AS total_revenue, CAST(sum(n) AS BIGINT) AS total_events, CAST(sum(repeats) AS BIGINT) AS repeated_events
+FROM w GROUP BY user_id"""
+TOPIC_CAMPAIGNS_SQL = f"""
+SELECT "timestamp"::DATE AS day, json_extract_string(TRY(decode(payload)), '$.campaign') AS campaign, count(*) AS events,
+       count(DISTINCT user_id) AS users, coalesce(sum(value) FILTER (WHERE NOT isnan(value)), 0.0) AS revenue
+FROM ({TOPIC_DECODED_SQL}) WHERE "timestamp" IS NOT NULL GROUP BY ALL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import audits, report
+from eventide.operators import audits, report, rollup
 from eventide.plans.gold_job import publish_gold, refresh_gold
 from eventide.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from eventide.sources.tables import read_gold, read_layer, read_silver, table_path
@@ -83,6 +83,21 @@ def gold_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return audits.gold_duplicate_users(gold_users_table(spark, folder))
 
 
+def gold_of_clean_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Set malformed silver rows aside with their reason, drop copies, store the rest and refresh gold from it."""
+    quarantine, clean, gold = (new_folder(spark, name) for name in ("silver-quarantine", "clean-silver", "gold"))
+    silver = silver_table(spark, folder)
+    audits.silver_violations(silver, "1 minute").write.parquet(quarantine)
+    audits.clean_silver(silver, "1 minute").write.parquet(clean)
+    refresh_gold(spark, clean, gold, new_folder(spark, "job_runs"))
+    return read_gold(spark, gold)
+
+
+def gold_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold that a refresh at the end of every past day would have given."""
+    return rollup.rollup_history(silver_table(spark, folder))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the jobs above.
 GOLD_ROLLUP_SQL = """
 SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
@@ -120,3 +135,16 @@ GOLD_REPEATS_SQL = """
 SELECT user_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows
 FROM (SELECT user_id, total_revenue, total_events, count(*) AS n FROM gold_users GROUP BY ALL)
 GROUP BY user_id HAVING sum(n) >= 2"""
+GOLD_BY_DAY_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', "window".start) AS DATE) AS day, user_id, sum(avg_value) AS s, count(avg_value) AS n,
+                  sum(event_count) AS e
+           FROM silver_windows WHERE "window".start IS NOT NULL GROUP BY ALL)
+SELECT day, user_id, CASE WHEN sum(n) OVER w > 0 THEN sum(s) OVER w / sum(n) OVER w END AS total_revenue,
+       CAST(sum(e) OVER w AS BIGINT) AS total_events
+FROM d WINDOW w AS (PARTITION BY user_id ORDER BY day)"""
+GOLD_OF_CLEAN_SILVER_SQL = """
+SELECT user_id, avg(avg_value) AS total_revenue, CAST(sum(event_count) AS BIGINT) AS total_events
+FROM (SELECT DISTINCT "window".start AS s, user_id, avg_value, event_count FROM silver_windows
+      WHERE epoch_us("window".end) - epoch_us("window".start) = 60000000 AND epoch_us("window".start) % 60000000 = 0
+        AND event_count >= 1 AND (avg_value IS NULL OR NOT isnan(avg_value)))
+GROUP BY user_id"""

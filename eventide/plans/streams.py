@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.decoding import decode_windowable
 from eventide.operators.rollup import user_rollup
 from eventide.plans.gold_job import refresh_gold, write_gold
 from eventide.schemas import CLOUD, CONTAINER, DEFAULT, PROGRESS_SCHEMA, SHARED_EVENTS_SCHEMA, SILVER_SCHEMA, Profile
 from eventide.sources.events import typed_events
-from eventide.sources.tables import read_gold, read_layer, read_silver
-from eventide.sources.topic import table_stream
+from eventide.sources.tables import literal_rows, read_gold, read_layer, read_silver
+from eventide.sources.topic import file_stream, table_stream
 from eventide.streaming import jobs
 from eventide.streaming.audit import audit_totals
 from eventide.workspace import new_folder, parallelism
@@ -190,6 +189,36 @@ def events_stream_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(gold).select("user_id", "total_revenue", "total_events")
 
 
+PATH_ACCOUNTS = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("published_rows", "input_rows", "silver_rows", "gold_rows", "gold_events")]
+)
+
+
+def events_published_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole path with its accounts: publish the shared events, stream them into silver, refresh gold.
+
+    The silver stream reads the messages that were written, not the table. One row counts
+    what was published, read and written at every stage.
+    """
+    messages, silver, gold = (new_folder(spark, name) for name in ("messages", "silver", "gold"))
+    publish_audit, stream_audit = new_folder(spark, "publish_audit"), new_folder(spark, "stream_audit")
+    jobs.stream_publish(
+        spark, _events_stream(spark, folder), new_folder(spark, "checkpoint"), folder=messages, audit_path=publish_audit
+    )
+    jobs.bronze_to_silver(
+        spark, file_stream(spark, messages, schema=T.StructType().add("value", T.BinaryType())), silver,
+        new_folder(spark, "checkpoint"), DEFAULT, "batch", audit_path=stream_audit, partitions=state_partitions(spark),
+        state_store="rocksdb",
+    )
+    gold_rows = refresh_gold(spark, silver, gold, new_folder(spark, "job_runs"))
+    published, streamed = (
+        audit_totals(read_layer(spark, audit, PROGRESS_SCHEMA)).first() for audit in (publish_audit, stream_audit)
+    )
+    gold_events = read_gold(spark, gold).agg(F.coalesce(F.sum("total_events"), F.lit(0))).first()[0]
+    row = (published.output_rows, streamed.input_rows, streamed.output_rows, gold_rows, gold_events)
+    return literal_rows(spark, [row], PATH_ACCOUNTS)
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the jobs above,
 # exact when event times arrive in order: gold over the windows the final
 # watermark closed.
