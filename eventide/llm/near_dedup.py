@@ -260,20 +260,29 @@ def similar_groups(
     copies = filled.select("row", "same_set", "n_shingles").join(sets, ["same_set", "n_shingles"]).where("row > first")
     copies = copies.select(F.col("row").alias("a"), F.col("first").alias("b"))
     buckets = filled.join(sets.select(F.col("first").alias("row")), "row", "left_semi").select("row", "n_shingles", F.explode("bands").alias("bucket"))
-    # Each bucket has a centre of its own choice: a large group shares many
-    # buckets, and members too far from one centre are near another.
-    order = [F.xxhash64("row", "bucket").alias("order"), F.col("row")]
-    centres = buckets.groupBy("bucket").agg(
-        F.min(F.struct(*order, F.col("n_shingles").alias("n_centre"))).alias("centre"), F.count("*").alias("n")
-    ).where("n > 1").select("bucket", F.col("centre.row").alias("centre"), "centre.n_centre")
-    members = cut_lineage(buckets.join(centres, "bucket"))
-    pairs = members.where("row != centre").where(near_sizes("n_shingles", "n_centre")).select(F.least("row", "centre").alias("a"), F.greatest("row", "centre").alias("b"))
+    # A bucket has two centres: its first document in an order that all buckets share, and one in an order of its
+    # own. A large group shares many buckets and so one common centre, with which each member is compared once.
+    # Members too far from it are near other members, and meet them as centres of single buckets.
+    common, own = (
+        F.min(F.struct(order.alias("order"), F.col("row"), F.col("n_shingles").alias("n")))
+        for order in (F.xxhash64("row"), F.xxhash64("row", "bucket"))
+    )
+    centres = buckets.groupBy("bucket").agg(common.alias("common"), own.alias("own"), F.count("*").alias("n")).where("n > 1")
+    members = cut_lineage(buckets.join(centres.drop("n"), "bucket"))
+    once = members.where((F.col("row") != F.col("common.row")) & near_sizes(F.col("n_shingles"), F.col("common.n")))
+    once = once.groupBy("row").agg(F.min("common").alias("common")).select(F.col("row").alias("a"), F.col("common.row").alias("b"))
 
     def links(candidates):
         likely = cut_lineage(_likely(candidates, prints, sketches, at_least))
         return _verified(likely, prints, docs, key, text, n_words, at_least)
 
-    found = cut_lineage(links(pairs.distinct()))
+    found = cut_lineage(links(once))
+    homes = [found.select(F.col("a").alias(end), F.col("b").alias(f"home_{end}")) for end in "ab"]
+    others = members.where((F.col("row") != F.col("own.row")) & near_sizes(F.col("n_shingles"), F.col("own.n")))
+    others = others.select(F.least("row", "own.row").alias("a"), F.greatest("row", "own.row").alias("b")).distinct()
+    others = others.join(homes[0], "a", "left").join(homes[1], "b", "left")
+    others = others.where(F.coalesce("home_a", "a") != F.coalesce("home_b", "b")).select("a", "b")
+    found = cut_lineage(found.union(links(others)))
     # What buckets hold of parts that are still apart is compared across them, so that no link is missed.
     parts = smallest_reachable(found).withColumnRenamed("node", "row")
     placed = members.join(parts, "row", "left").select("bucket", "row", F.coalesce("component", "row").alias("part"))

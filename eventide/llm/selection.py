@@ -13,8 +13,9 @@ def pick_rows(docs: DataFrame, chosen: DataFrame, key: str, text: str) -> DataFr
     the one with the smallest hash of its other columns stays. All columns of
     ``docs`` are kept, whatever their names; null ids match null ids.
     """
+    # Id and hash are one key, in which nulls are equal: the join then leaves the rows where the grouping needs them.
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, F.col(f"`{key}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("content"))
-    found = rows.join(chosen, rows["id"].eqNullSafe(chosen["id"]) & (rows["content"] == chosen["content"]), "left_semi")
+    rows = docs.select(row, F.struct(F.col(f"`{key}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("content")).alias("key"))
+    found = rows.join(chosen.select(F.struct("id", "content").alias("key")), "key", "left_semi")
     plain = [f"row.`{f.name}`" for f in docs.schema if "map<" not in f.dataType.simpleString()]
-    return found.groupBy("id", "content").agg(F.min_by("row", F.xxhash64(*plain)).alias("row")).select("row.*")
+    return found.groupBy("key").agg(F.min_by("row", F.xxhash64(*plain)).alias("row")).select("row.*")
