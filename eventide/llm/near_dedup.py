@@ -132,7 +132,7 @@ def _fingerprints(docs: DataFrame, key: str, text: str, n_words: int, sketches:
 
 
 def _likely(pairs: DataFrame, prints: DataFrame, sketches: Sketches, at_least: float) -> DataFrame:
-    """Pairs (a, b) of rows whose registers make a similarity of ``at_least`` plausible."""
+    """Pairs (a, b) of rows whose registers make a similarity of ``at_least`` plausible, with the estimate."""
 
     def run(batches):
         for batch in batches:
@@ -144,12 +144,14 @@ def _likely(pairs: DataFrame, prints: DataFrame, sketches: Sketches, at_least: f
             if len(batch):
                 # Four standard errors below the threshold: one true pair in 30,000 is missed.
                 slack = 4 * np.sqrt(at_least * (1 - at_least) / sketches.registers)
-                yield batch.select(["a", "b"]).filter(pa.array(sketches.similarity(one, two, *sizes) >= at_least - slack))
+                guess = sketches.similarity(one, two, *sizes)
+                pairs = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(guess)], ["a", "b", "guess"])
+                yield pairs.filter(pa.array(guess >= at_least - slack))
 
     for end in "ab":
         side = prints.select(F.col("row").alias(end), F.col("registers").alias(f"registers_{end}"), F.col("n_shingles").alias(f"size_{end}"))
         pairs = pairs.join(side, end)
-    return pairs.mapInArrow(run, "a long, b long")
+    return cut_lineage(pairs.mapInArrow(run, "a long, b long, guess double"))
 
 
 def _texts(nodes: DataFrame, prints: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -272,9 +274,11 @@ def similar_groups(
     once = members.where((F.col("row") != F.col("common.row")) & near_sizes(F.col("n_shingles"), F.col("common.n")))
     once = once.groupBy("row").agg(F.min("common").alias("common")).select(F.col("row").alias("a"), F.col("common.row").alias("b"))
 
+    def verified(likely):
+        return _verified(likely.select("a", "b"), prints, docs, key, text, n_words, at_least)
+
     def links(candidates):
-        likely = cut_lineage(_likely(candidates, prints, sketches, at_least))
-        return _verified(likely, prints, docs, key, text, n_words, at_least)
+        return verified(_likely(candidates, prints, sketches, at_least))
 
     found = cut_lineage(links(once))
     homes = [found.select(F.col("a").alias(end), F.col("b").alias(f"home_{end}")) for end in "ab"]
@@ -289,8 +293,18 @@ def similar_groups(
     split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = placed.join(split.select("bucket"), "bucket", "left_semi").select("row", "part").distinct()
     texts = _texts(apart, prints, docs, key, text).persist(StorageLevel.DISK_ONLY)
-    found = cut_lineage(found.union(links(_sharing_rare(texts, n_words, at_least))))
+    across = _likely(_sharing_rare(texts, n_words, at_least), prints, sketches, at_least)
     texts.unpersist()
+    # One link joins two parts, so a document's text first goes to its likeliest match in each other part only.
+    part_of = parts.select(F.col("row"), F.col("component").alias("part"))
+    both = across.union(across.select("b", "a", "guess")).join(part_of.withColumnRenamed("row", "b"), "b", "left")
+    closest = both.groupBy("a", F.coalesce("part", "b").alias("part")).agg(F.max_by("b", F.struct("guess", "b")).alias("b"))
+    small = closest.join(part_of.select(F.col("row").alias("a"), F.col("part").alias("own")), "a", "left")
+    found = cut_lineage(found.union(verified(small.where(F.col("part") < F.coalesce("own", "a")))))
+    parts = smallest_reachable(found)
+    for end in "ab":
+        across = across.join(parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}")), end, "left")
+    found = cut_lineage(found.union(verified(across.where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")))))
     components = smallest_reachable(found.union(copies)).withColumnRenamed("node", "row")
     grouped = prints.select("row", "id", "content", "n_shingles").join(components, "row", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "row"))
