@@ -155,14 +155,15 @@ def _likely(pairs: DataFrame, prints: DataFrame, sketches: Sketches, at_least: f
 
 
 def _texts(nodes: DataFrame, prints: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``nodes``, which name documents by ``row``, with their texts."""
-    nodes = nodes.join(prints.select("row", "id", "content"), "row")
-    texts = docs.select(F.col(key).alias("_id"), F.xxhash64(text).alias("_content"), F.col(text).alias("text"))
-    found = texts.join(nodes, nodes["id"].eqNullSafe(texts["_id"]) & (nodes["content"] == texts["_content"]))
-    return found.drop("_id", "_content", "id", "content")
+    """(row, text) of the documents in ``nodes``, kept by row on the executors' disks: texts are dealt out once
+    and stay there while pairs come to them."""
+    name = F.struct("id", "content").alias("name")
+    wanted = nodes.join(prints.select("row", name), "row")
+    texts = docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("content")).alias("name"), F.col(text).alias("text"))
+    return texts.join(wanted, "name").select("row", "text").repartition("row").persist(StorageLevel.DISK_ONLY)
 
 
-def _verified(pairs: DataFrame, prints: DataFrame, docs: DataFrame, key: str, text: str, n_words: int, at_least: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, n_words: int, at_least: float) -> DataFrame:
     """Pairs whose full shingle sets have at least the given similarity."""
     percent = round(at_least * 100)
 
@@ -178,8 +179,6 @@ def _verified(pairs: DataFrame, prints: DataFrame, docs: DataFrame, key: str, te
                     good.append(100 * shared >= percent * (len(x) + len(y) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    nodes = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    texts = _texts(nodes, prints, docs, key, text)
     for end in "ab":
         pairs = pairs.join(texts.select(F.col("row").alias(end), F.col("text").alias(f"text_{end}")), end)
     return pairs.mapInArrow(run, "a long, b long")
@@ -274,8 +273,10 @@ def similar_groups(
     once = members.where((F.col("row") != F.col("common.row")) & near_sizes(F.col("n_shingles"), F.col("common.n")))
     once = once.groupBy("row").agg(F.min("common").alias("common")).select(F.col("row").alias("a"), F.col("common.row").alias("b"))
 
+    texts = _texts(members.select("row").distinct(), prints, docs, key, text)
+
     def verified(likely):
-        return _verified(likely.select("a", "b"), prints, docs, key, text, n_words, at_least)
+        return _verified(likely.select("a", "b"), texts, n_words, at_least)
 
     def links(candidates):
         return verified(_likely(candidates, prints, sketches, at_least))
@@ -292,9 +293,7 @@ def similar_groups(
     placed = members.join(parts, "row", "left").select("bucket", "row", F.coalesce("component", "row").alias("part"))
     split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     apart = placed.join(split.select("bucket"), "bucket", "left_semi").select("row", "part").distinct()
-    texts = _texts(apart, prints, docs, key, text).persist(StorageLevel.DISK_ONLY)
-    across = _likely(_sharing_rare(texts, n_words, at_least), prints, sketches, at_least)
-    texts.unpersist()
+    across = _likely(_sharing_rare(texts.join(apart, "row"), n_words, at_least), prints, sketches, at_least)
     # One link joins two parts, so a document's text first goes to its likeliest match in each other part only.
     part_of = parts.select(F.col("row"), F.col("component").alias("part"))
     both = across.union(across.select("b", "a", "guess")).join(part_of.withColumnRenamed("row", "b"), "b", "left")
@@ -305,6 +304,7 @@ def similar_groups(
     for end in "ab":
         across = across.join(parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}")), end, "left")
     found = cut_lineage(found.union(verified(across.where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")))))
+    texts.unpersist()
     components = smallest_reachable(found.union(copies)).withColumnRenamed("node", "row")
     grouped = prints.select("row", "id", "content", "n_shingles").join(components, "row", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "row"))
