@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from eventide.llm.text import batches_of
 
 _ASCII_WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
-_KEPT_WORDS = 600_000
+_KEPT_WORDS = 200_000
 _LONGEST_KEPT_WORD = 64
 
 
