@@ -33,6 +33,7 @@ SAYING = "said says called calls wrote writes claimed quoted alleged"
 READINGS = ("insult", "threat", "denied", "reported", "aimed")
 
 _STEM_BYTES = (4, 5, 6, 8)
+_PART_BYTES = 1 << 19  # of text at a time; a worker holds some 50 times as much for it
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _CLAUSE_END = np.zeros(256, bool)
@@ -137,7 +138,7 @@ def _stem_counts(batches):
     texts are summed per batch.
     """
     for batch in batches:
-        for part in batches_of(batch, "text", 4 << 20):
+        for part in batches_of(batch, "text", 2 * _PART_BYTES):
             data, offsets = column_bytes(part.column("text"))
             data = LOWER[data]
             starts, ends, text = words(data, offsets, _BETWEEN)
@@ -226,7 +227,7 @@ def _with_readings(docs: DataFrame, stems: np.ndarray, others: str) -> DataFrame
     def count(batches):
         scorer = ClauseScorer(stems)
         for batch in batches:
-            for part in batches_of(batch, "text"):
+            for part in batches_of(batch, "text", _PART_BYTES):
                 found = scorer.readings(part.column("text"))
                 rest = [name for name in part.schema.names if name != "text"]
                 yield pa.RecordBatch.from_arrays(
@@ -256,7 +257,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, below: float = 0.7, text:
     def run(batches):
         scorer = ClauseScorer(model.stems)
         for batch in batches:
-            for part in batches_of(batch, text):
+            for part in batches_of(batch, text, _PART_BYTES):
                 total = np.log1p(scorer.readings(part.column(text))) @ model.weights[:-1] + model.weights[-1]
                 yield part.filter(pa.array(total < threshold))
 
