@@ -6,10 +6,13 @@ and line breaks do not change a density. The smallest density on the path from t
 body to the densest element is the threshold. Under every element that reaches it,
 the one whose children have the largest sum of densities is part of the main text, so
 an article keeps all its sections. Elements below the threshold are left out of the sums.
+Titles, leads and closing paragraphs that stand beside the chosen elements in their article
+are added, and pages that hold little but links have no main text.
 """
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from math import e, log
 
@@ -28,11 +31,20 @@ BLOCKS = frozenset(
 LEFT_OUT = frozenset(
     "head script style noscript template nav footer aside form button select textarea iframe svg object canvas dialog menu".split()
 )
-_NOT_MAIN = frozenset(
-    "ad ads advert advertisement banner sponsored promo sidebar comments comment comment-list disqus_thread cookie cookies"
-    " cookie-notice notice consent popup modal menu navbar navigation breadcrumb breadcrumbs share social related newsletter"
-    " footer header".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Blocks that belong to the text beside them; containers do so only within an article.
+_PROSE = _HEADINGS | frozenset("p blockquote pre figure table ul ol dl".split())
+# Parts of class names and ids, as in "comments-section": these count anywhere in a name,
+_ASIDE = frozenset(
+    "advert adverts advertisement sponsored promo comment comments disqus cookie cookies consent newsletter breadcrumb breadcrumbs"
+    " navbar navigation popup modal".split()
 )
+# these as its first or last part,
+_ASIDE_AT_ENDS = frozenset("ad ads banner menu nav sidebar footer notice share social related".split())
+# these only as the whole name, as an article can have a header of its own.
+_PAGE_HEADERS = frozenset("header site-header global-header top-header main-header masthead".split())
+# Names with these parts describe a layout, as in "has-sidebar".
+_LAYOUT = frozenset("no has with without hide show layout".split())
 _NOT_MAIN_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
 # An opening tag of the first kind ends an open element of the second kind.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -40,7 +52,7 @@ _SCOPES = frozenset("ul ol dl table article section div main body".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total", "skipped", "best", "main", "inside")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total", "skipped", "best", "main", "inside", "article")
 
     def __init__(self, tag, parent, skipped=False):
         self.tag, self.parent, self.skipped = tag, parent, skipped
@@ -49,6 +61,21 @@ class _Element:
         self.density = self.total = 0.0
         self.best = None  # of this element and all below it, the one with the largest total
         self.main = self.inside = False
+        self.article = tag == "article" or parent is not None and parent.article
+
+
+def _names_aside(name: str, tag: str, in_article: bool) -> bool:
+    """Whether a class name or id stands for something beside the article, such as comments or adverts."""
+    parts = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "-", name).lower().replace("_", "-").split("-")
+    if tag == "article":  # articles are named after their topics, too
+        return "comment" in parts
+    if not _LAYOUT.isdisjoint(parts):
+        return False
+    return (
+        not _ASIDE.isdisjoint(parts)
+        or not _ASIDE_AT_ENDS.isdisjoint((parts[0], parts[-1]))
+        or not in_article and "-".join(parts) in _PAGE_HEADERS
+    )
 
 
 class _Page(HTMLParser):
@@ -82,14 +109,15 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         self.at.content.append(data)
 
-    @staticmethod
-    def _marked(tag, attrs):
-        if tag in ("article", "main", "h1"):
+    def _marked(self, tag, attrs):
+        if tag in ("main", "h1"):
             return False
+        if tag == "header" and self.at is self.root:
+            return True
         for name, value in attrs:
-            if name == "hidden" or name == "role" and (value or "").lower() in _NOT_MAIN_ROLES:
+            if tag != "article" and (name == "hidden" or name == "role" and (value or "").lower() in _NOT_MAIN_ROLES):
                 return True
-            if name in ("class", "id") and value and not _NOT_MAIN.isdisjoint(value.lower().split()):
+            if name in ("class", "id") and value and any(_names_aside(word, tag, self.at.article) for word in value.split()):
                 return True
         return False
 
@@ -130,12 +158,16 @@ def _measure(order: list[_Element]) -> None:
         element.density = chars / tags * log(max(chars / links * tags / link_tags, 1.0)) / log(spread)
 
 
+def _mostly_links(element: _Element) -> bool:
+    return element.link_chars * 3 > element.chars * 2
+
+
 def main_elements(order: list[_Element]) -> list[_Element]:
     """The elements that hold the main text, in page order, none inside another."""
     _measure(order)
     densest = max(order, key=lambda x: x.density)
     if not densest.density:
-        return order[:1]
+        return [] if _mostly_links(order[0]) else order[:1]
     threshold, element = densest.density, densest
     while element is not None:
         # Inline elements have no density of their own.
@@ -155,11 +187,34 @@ def main_elements(order: list[_Element]) -> list[_Element]:
     found = []
     for element in order:
         element.inside = element.parent is not None and (element.parent.main or element.parent.inside)
-        if element.main and not element.inside:
+        if element.main and not element.inside and not _mostly_links(element):
             found.append(element)
     return found
 
 
+def _belongs(part: _Element | str, around: _Element) -> bool:
+    """Whether a text or element beside the main elements is part of their article."""
+    if around.parent is None:  # beside the article itself only its title counts
+        return type(part) is not str and part.tag == "h1"
+    if type(part) is str or part.tag in _HEADINGS:
+        return True
+    if around.article:
+        return part.tag not in BLOCKS or part.tag == "p" or not _mostly_links(part)
+    return (part.tag in _PROSE or part.tag not in BLOCKS) and not _mostly_links(part)
+
+
+def _keep_article(found: list[_Element]) -> None:
+    """Takes everything out of the page but the main elements and what belongs to them."""
+    kept, around = set(found), []
+    for element in found:
+        while element.parent is not None and element.parent not in kept:
+            element = element.parent
+            kept.add(element)
+            around.append(element)
+    for element in around:
+        element.content = [x for x in element.content if x in kept or _belongs(x, element)]
+
+
 def _blocks(element: _Element) -> list[str]:
     """The element's texts, one per block, white space evened out."""
     found, open_text = [], []
@@ -193,13 +248,17 @@ def _blocks(element: _Element) -> list[str]:
 
 
 def extract(html: str | None) -> str:
-    """The main text of a page, its blocks separated by an empty line; empty for a page without text."""
+    """The main text of a page, its blocks separated by an empty line; empty for a page without text or with little but links."""
     if not html:
         return ""
     page = _Page()
     page.feed(html)
     page.close()
-    return "\n\n".join(text for element in main_elements(page.order) for text in _blocks(element))
+    found = main_elements(page.order)
+    if not found:
+        return ""
+    _keep_article(found)
+    return "\n\n".join(_blocks(page.root))
 
 
 def main_texts(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -196,6 +196,33 @@ def test_page_text_keeps_all_sections():
     assert html_text.extract(page).split("\n\n") == want
 
 
+LONG = "A sentence of the article, long enough to count as text. " * 6
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"<article><h1>Title</h1><p>Lead.</p><div><p>{LONG}<p>{LONG}</div><p>Last words.</p></article>", ["Title", "Lead.", LONG, LONG, "Last words."]),
+    (f"<div id=page><h1><a href=/t>Title</a></h1><div><p>{LONG}<p>{LONG}</div><ul><li><a href=/>More</a></ul></div>", ["Title", LONG, LONG]),
+    (f"<body><h1>Title</h1><div class=has-sidebar><p>{LONG}<p>{LONG}</div><p>Imprint</body>", ["Title", LONG, LONG]),
+    (f"<article><div class=entry-header><h1>Title</h1></div><div><p>{LONG}</div></article>", ["Title", LONG]),
+    *[(f"<div class='{name}'><p>{LONG * 3}</div><article><h1>Title</h1><p>{LONG}</article>", ["Title", LONG])
+      for name in ("comments-section", "site-header", "ad-slot", "cookie-banner", "relatedPosts", "page_footer")],
+    (f"<header><p>{LONG * 3}</header><article><p>{LONG}</article>", [LONG]),
+    (f"<article><p>{LONG}</article><article class=comment-body><p>{LONG * 2}</article>", [LONG]),
+    ("<ul><li><a href=/a>First entry of the menu</a><li><a href=/b>Second entry</a></ul>", []),
+    ("<div><a href=/a>Home</a> | <a href=/b>News and weather</a> | <a href=/c>Contact</a></div>", []),
+])
+def test_page_text_is_the_whole_article_alone(page, want):
+    assert html_text.extract(page) == "\n\n".join(" ".join(text.split()) for text in want)
+
+
+def test_page_texts_of_a_table(spark):
+    table = spark.createDataFrame([(1, f"<p>{LONG}", "old"), (1, f"<p>{LONG}", "old"), (None, None, None)], "page_id int, html string, text string")
+    got = html_text.main_texts(table)
+    assert got.columns == ["page_id", "text"]
+    assert sorted(got.collect(), key=str) == sorted([(1, LONG.strip()), (1, LONG.strip()), (None, "")], key=str)
+    assert html_text.main_texts(table.limit(0)).count() == 0
+
+
 def test_best_matches_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.integers(-9, 9, (600, 6)))]
