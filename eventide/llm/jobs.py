@@ -43,7 +43,7 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others, on components in steps of 1/256."""
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     unusable = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = read_table(spark, folder, "embeddings").where(~unusable).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     return top_k.top_matches(vectors, vectors.where("id % 50 = 0"), k=5)

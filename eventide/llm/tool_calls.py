@@ -52,7 +52,26 @@ def problem(value, schema: dict, where: str = "arguments") -> str | None:
 
 
 def canonical(value) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _no_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def read_arguments(text: str | None, schema: dict | None) -> tuple[object, str | None]:
+    """The arguments of a call, None if they cannot be written as JSON, and the first thing wrong with them."""
+    try:
+        value = json.loads(text or "", parse_constant=_no_json)
+        canonical(value).encode()
+        return value, "unknown tool" if schema is None else problem(value, schema)
+    except UnicodeEncodeError:  # half of a surrogate pair, as in a cut-off emoji
+        found = "arguments hold broken characters"
+    except ValueError:
+        found = "arguments are not JSON"
+    except RecursionError:
+        found = "arguments are nested too deeply"
+    return None, "unknown tool" if schema is None else found
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -85,10 +104,11 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
     or results that repeat an identifier in a conversation, the earliest
     counts. Reading a conversation by level, turn and identifier gives an order
     in which everything a call needs comes first. ``problem`` says what is
-    wrong (a missing result, arguments that break the schema or are no JSON, an
-    unknown tool, needs that go round in a circle) and is null for a sound
+    wrong (a missing result, arguments that break the schema, are no JSON, hold
+    broken characters or are nested too deeply, an unknown tool, needs that go round in a circle) and is null for a sound
     call; a call without usable arguments has a null in their place. Results
     without a call, and rows with a null conversation or identifier, are left out.
+    Without calls the result is empty.
     """
     first = F.struct("turn", "tool", "arguments", "needs")
     calls = calls.dropna(subset=["conv_id", "call_id"]).groupBy("conv_id", "call_id").agg(F.min(first).alias("c"))
@@ -105,14 +125,7 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
         for frame in frames:
             problems, records = [], []
             for row in frame.itertuples(index=False):
-                arguments, found = None, None
-                try:
-                    arguments = json.loads(row.arguments or "")
-                except ValueError:
-                    found = "arguments are not JSON"
-                if row.tool not in schemas:
-                    found = "unknown tool"
-                found = found or problem(arguments, schemas[row.tool])
+                arguments, found = read_arguments(row.arguments, schemas.get(row.tool))
                 if pd.isna(row.level):
                     found = found or "needs go round in a circle"
                 if not row.answered:

@@ -17,13 +17,24 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLACK = 1e-6  # for rounding in distances; the scores themselves are whole numbers
+_LONG = 2**63 - 1
+
+
+def inner_products(vectors: np.ndarray, query: np.ndarray, largest: float) -> list[int]:
+    """Exact inner products of integer vectors; ``largest`` bounds their size.
+
+    Products beyond 64 bits are worked out in Python's own integers, and take the nearest 64-bit value.
+    """
+    if largest < 2**62:
+        return (vectors @ query).tolist()
+    exact = vectors.astype(object) @ query.astype(object)
+    return [min(max(score, -_LONG - 1), _LONG) for score in exact]
 
 
 class _Node:
     """Entries of one page: pivots (or vectors in a leaf), their distance to the page's own pivot, radii, pages below."""
 
-    __slots__ = ("points", "ids", "to_parent", "radii", "below")
+    __slots__ = ("points", "rows", "to_parent", "radii", "below")
 
 
 class MTree:
@@ -31,6 +42,7 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page: int = 48):
         self.page, self.random = page, np.random.default_rng(3)
+        self.vectors = vectors
         squares = (vectors.astype(np.float64) ** 2).sum(1)
         self.reach = squares.max()
         self.points = np.column_stack([vectors, np.sqrt(self.reach - squares)]).astype(np.float64)
@@ -40,14 +52,14 @@ class MTree:
     def _build(self, rows: np.ndarray, pivot: np.ndarray) -> _Node:
         node = _Node()
         if len(rows) <= self.page:
-            node.points, node.ids, node.radii, node.below = self.points[rows], self.ids[rows], np.zeros(len(rows)), None
+            node.points, node.rows, node.radii, node.below = self.points[rows], rows, np.zeros(len(rows)), None
         else:
             pivots = self.points[self.random.choice(rows, self.page, replace=False)]
             apart = ((pivots**2).sum(1) - 2 * self.points[rows] @ pivots.T).argmin(1)
             if np.bincount(apart).max() > len(rows) * 0.9:  # mostly equal points: any even split is as good
                 apart = np.arange(len(rows)) % self.page
             groups = [(p, rows[apart == i]) for i, p in enumerate(pivots) if (apart == i).any()]
-            node.points, node.ids = np.array([p for p, _ in groups]), None
+            node.points, node.rows = np.array([p for p, _ in groups]), None
             node.radii = np.array([np.sqrt(((self.points[g] - p) ** 2).sum(1).max()) for p, g in groups])
             node.below = [self._build(g, p) for p, g in groups]
         node.to_parent = np.sqrt(((node.points - pivot) ** 2).sum(1))
@@ -56,27 +68,31 @@ class MTree:
     def search(self, query: np.ndarray, k: int, own: int) -> list[tuple[int, int]]:
         """The k best (score, id), highest score first, ties by smaller id; ``own`` is left out."""
         lifted = np.append(query, 0).astype(np.float64)
-        level = float(query @ query) + self.reach  # squared distance + 2 * score
+        length = float(lifted @ lifted)
+        level = length + self.reach  # squared distance + 2 * score
+        largest = np.sqrt(length) * np.sqrt(self.reach)
+        # Room for rounding in distances, which are roots of differences of numbers up to ``level``.
+        slack = 1e-6 + np.sqrt(len(lifted) * 16 * np.finfo(float).eps * level)
         found: list[tuple[int, int]] = []  # a heap with the worst match on top
         limit = np.inf
         queue = [(0.0, 0, np.sqrt(((lifted - self.points[0]) ** 2).sum()), self.root)]
         count = 1
-        while queue and queue[0][0] <= limit + _SLACK:
+        while queue and queue[0][0] <= limit + slack:
             _, _, to_pivot, node = heapq.heappop(queue)
-            near = np.flatnonzero(np.abs(to_pivot - node.to_parent) - node.radii <= limit + _SLACK)
-            scores = node.points[near] @ lifted
+            near = np.flatnonzero(np.abs(to_pivot - node.to_parent) - node.radii <= limit + slack)
             if node.below is None:
-                for score, vec_id in zip(np.rint(scores).astype(np.int64).tolist(), node.ids[near].tolist()):
+                rows = node.rows[near]
+                for score, vec_id in zip(inner_products(self.vectors[rows], query, largest), self.ids[rows].tolist()):
                     if vec_id != own and (len(found) < k or (score, -vec_id) > found[0]):
                         (heapq.heappush if len(found) < k else heapq.heapreplace)(found, (score, -vec_id))
                 if len(found) == k:
                     limit = np.sqrt(max(level - 2 * found[0][0], 0))
                 continue
             squares = (node.points[near] ** 2).sum(1)
-            apart = np.sqrt(np.maximum(lifted @ lifted + squares - 2 * scores, 0))
+            apart = np.sqrt(np.maximum(length + squares - 2 * (node.points[near] @ lifted), 0))
             for i, distance in zip(near.tolist(), apart.tolist()):
                 least = distance - node.radii[i]
-                if least <= limit + _SLACK:
+                if least <= limit + slack:
                     heapq.heappush(queue, (least, count, distance, node.below[i]))
                     count += 1
         return [(score, -negative) for score, negative in sorted(found, reverse=True)]
@@ -85,10 +101,11 @@ class MTree:
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_tree: int = 4096, queries_per_block: int = 65536) -> DataFrame:
     """The k rows with the highest inner product for every query: (query_id, rank, vec_id, score).
 
-    Both tables have rows of (id bigint, vector array<int>). Ties go to the
+    Both tables have rows of (id bigint, vector array<int> or array<bigint>).
+    Scores are exact; those beyond 64 bits count as the nearest 64-bit value. Ties go to the
     smaller id; a query's own id is no match for it; vectors match queries of
     the same length. Rows with a null id or vector take no part; repeated rows
-    count once. Every block of queries meets every tree.
+    count once; empty tables give no rows. Every block of queries meets every tree.
     """
     clean = vectors.dropna().where(F.size("vector") > 0).distinct()
     # Of equal vectors only those with the smallest ids can be among the best,

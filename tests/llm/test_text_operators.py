@@ -234,6 +234,35 @@ def test_best_matches_equal_brute_force(spark):
         assert [got[query, rank + 1] for rank in range(5)] == [(i, -s) for s, i in best]
 
 
+def test_best_matches_of_large_components(spark):
+    draw = np.random.default_rng(5)
+    vectors = [(i, v.tolist()) for i, v in enumerate(draw.integers(-300, 300, (400, 4)))]
+    vectors += [(400, [25_600_000_000, 1, 0, -3]), (401, [25_600_000_000, 2, 0, 0]), (402, [-(2**62), 2**62, 5, 0]), (450, [2**40, -7, 3, 2**41])]
+    table = spark.createDataFrame(vectors, "id bigint, vector array<bigint>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k.top_matches(table, table.where("id % 50 = 0"), rows_per_tree=100).collect()}
+    cut = lambda x: min(max(x, -(2**63)), 2**63 - 1)
+    for query, vector in [v for v in vectors if v[0] % 50 == 0]:
+        best = sorted((-cut(sum(a * b for a, b in zip(vector, v))), i) for i, v in vectors if i != query)[:5]
+        assert [got[query, rank + 1] for rank in range(5)] == [(i, -s) for s, i in best]
+    assert top_k.top_matches(table.limit(0), table.limit(0)).count() == 0
+
+
+# Broken on purpose: arguments as a model might write them, made up for the test.
+@pytest.mark.parametrize("text, found", [
+    ('{"n": "\\ud83d"}', "arguments hold broken characters"), ('{"n": NaN}', "arguments are not JSON"), ('{"n": 1e999}', "arguments are not JSON"),
+    ("[" * 200_000 + "]" * 200_000, "arguments are nested too deeply"), (None, "arguments are not JSON"),
+])
+def test_broken_arguments_are_a_problem_of_their_call(text, found):
+    assert tool_calls.read_arguments(text, {}) == (None, found)
+    assert tool_calls.read_arguments(text, None) == (None, "unknown tool")
+
+
+def test_no_tool_calls(spark):
+    calls = spark.createDataFrame([], "conv_id int, turn int, call_id string, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "a", 1, "x")], "conv_id int, call_id string, turn int, content string")
+    assert tool_calls.link_calls(calls, results, {}).count() == 0
+
+
 def test_tool_calls(spark):
     schema = {"t": {"type": "object", "required": ["n"], "properties": {"n": {"type": "integer"}}}}
     calls = [
