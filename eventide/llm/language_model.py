@@ -10,8 +10,13 @@ The attention is trained by gradient steps in numpy, inside the tasks that hold
 texts. Every round takes its share of all texts, and every task starts from the same
 parameters; their mean, formed in Spark, begins the next round. Together the rounds read every text once
 and whole. Counts of neighbouring tokens and of words come from all training texts, so what
-the model gathers grows with the corpus. Words that are frequent enough also have a probability of their own,
-averaged with the one that their tokens give.
+the model gathers grows with the corpus. While it learns, a text never counts among the
+texts that predict it, so pairs that occur once are not taken for reliable.
+
+Words lie between ASCII white space. Where a word goes on after a token that could end it, a joint is read as a
+token of its own, so ``it's`` and ``it 's`` have different tokens; a word without tokens is a joint alone. A word
+counted in training also has a probability of its own, averaged with the one that its tokens give by a
+share that is learned.
 """
 
 from __future__ import annotations
@@ -62,28 +67,38 @@ class Attention:
 
 @dataclass
 class Pairs:
-    """Probabilities of the next token given the latest, from counts of pairs and of single tokens."""
+    """Probabilities of the next token given the latest, from counts of pairs.
+
+    Counts are drawn towards how many different tokens the next one follows, the more so the more
+    different tokens have followed the latest one: such a place is likely to bring a new pair.
+    """
 
     keys: np.ndarray  # latest << 20 | next, sorted
     counts: np.ndarray
     totals: np.ndarray  # pairs that begin with each token
-    common: np.ndarray  # probability of each token anywhere
+    drawn: np.ndarray  # weight of ``common`` after each token
+    common: np.ndarray  # probability of each token in a new pair
 
     @classmethod
-    def counted(cls, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, following: np.ndarray) -> Pairs:
-        """From the most frequent pairs, and from how many of all pairs begin and end with each token."""
+    def counted(cls, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, followed: np.ndarray, following: np.ndarray) -> Pairs:
+        """From the most frequent pairs, how often each token begins a pair, and how many different ones it begins and ends."""
         order = np.argsort(keys)
         common = following + 0.1
-        return cls(keys[order], counts[order].astype(np.float32), totals.astype(np.float32), (common / common.sum()).astype(np.float32))
+        return cls(keys[order], counts[order].astype(np.float32), totals.astype(np.float32), (0.2 * followed + 1).astype(np.float32), (common / common.sum()).astype(np.float32))
 
-    def probability(self, latest: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probabilities, and the counts behind them: 0 for a pair that is not among the most frequent."""
+    def probability(self, latest: np.ndarray, following: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities, and the counts behind them: 0 for a pair that is not among the most frequent.
+
+        ``own`` occurrences of each pair are left out: 1 for the place itself, if its text has been counted.
+        """
         found = np.zeros(latest.shape, np.float32)
         if len(self.keys):
             key = latest.astype(np.int64) << 20 | following
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             found = np.where(self.keys[at] == key, self.counts[at], found)
-        return (found + 8 * self.common[following]) / (self.totals[latest] + 8), found
+        others = np.maximum(found - own, 0)
+        drawn = self.drawn[latest]
+        return (others + drawn * self.common[following]) / (np.maximum(self.totals[latest] - own, 0) + drawn), found
 
 
 def pair_keys(text: np.ndarray, start: int, end: int) -> np.ndarray:
@@ -115,7 +130,7 @@ def windows(texts: list[np.ndarray], start: int, end: int) -> tuple[np.ndarray,
     return seen, following, np.repeat(np.arange(len(texts)), counts)
 
 
-def _forward(model: Attention, pairs: Pairs, queries, keys, values, seen: np.ndarray, following: np.ndarray):
+def _forward(model: Attention, pairs: Pairs, queries, keys, values, seen: np.ndarray, following: np.ndarray, own: int):
     """Attention, what it reads, the weights of the distributions, their shares in the next token's probability, and its pair's count."""
     latest = seen[:, CONTEXT:]
     attention = queries @ keys.transpose(0, 2, 1)
@@ -127,16 +142,17 @@ def _forward(model: Attention, pairs: Pairs, queries, keys, values, seen: np.nda
     chosen = model.choice[latest] + read @ model.mix
     np.exp(np.clip(chosen, -60, 60, out=chosen), out=chosen)
     chosen /= chosen.sum(2, keepdims=True)
-    paired, found = pairs.probability(latest, following)
+    paired, found = pairs.probability(latest, following, own)
     joint = np.concatenate([model.words[following], paired[:, :, None]], 2) * chosen
     return attention, read, chosen, joint, found
 
 
-def probabilities(model: Attention, pairs: Pairs, tables, texts: list[np.ndarray], start: int, end: int, step: int = 256):
+def probabilities(model: Attention, pairs: Pairs, tables, texts: list[np.ndarray], start: int, end: int, own: int = 0, step: int = 256):
     """Of all tokens of all texts in order, each text followed by its end: (probability, pair, by count).
 
     ``pair`` is -1 where the pair's count is part of the probability. Elsewhere
     every occurrence of the pair in training adds ``by count`` to the probability.
+    ``own`` is 1 for texts of the training, which then do not count themselves.
     """
     seen, following, _ = windows(texts, start, end)
     latest = seen[:, CONTEXT:]
@@ -144,9 +160,9 @@ def probabilities(model: Attention, pairs: Pairs, tables, texts: list[np.ndarray
     pair = latest.astype(np.int64) << 20 | following
     for i in range(0, len(seen), step):
         x, y = seen[i : i + step], following[i : i + step]
-        _, _, chosen, joint, counts = _forward(model, pairs, tables[0][x[:, CONTEXT:]], tables[1][x], tables[2][x], x, y)
+        _, _, chosen, joint, counts = _forward(model, pairs, tables[0][x[:, CONTEXT:]], tables[1][x], tables[2][x], x, y, own)
         found[i : i + step] = joint.sum(2)
-        by_count[i : i + step] = chosen[:, :, -1] / (pairs.totals[x[:, CONTEXT:]] + 8)
+        by_count[i : i + step] = chosen[:, :, -1] / (pairs.totals + pairs.drawn)[x[:, CONTEXT:]]
         pair[i : i + step][counts > 0] = -1
     real = following >= 0
     return found[real], pair[real], by_count[real]
@@ -206,7 +222,7 @@ class Training:
                 part[name] = shared[at : at + part[name].size].reshape(part[name].shape).astype(np.float32)
                 at += part[name].size
 
-    def learn(self, pairs: Pairs, texts: list[np.ndarray], start: int, end: int, batch: int = 192) -> int:
+    def learn(self, pairs: Pairs, texts: list[np.ndarray], start: int, end: int, batch: int = 48) -> int:
         """One pass over all windows of the texts in random order; returns how many there are."""
         seen, following, _ = windows(texts, start, end)
         order = np.random.default_rng(len(seen)).permutation(len(seen))
@@ -215,12 +231,12 @@ class Training:
         self.model.words = _spread(self.counts, pairs.common)
         return len(seen)
 
-    def _step(self, pairs: Pairs, x: np.ndarray, y: np.ndarray, rate: float = 0.1) -> None:
+    def _step(self, pairs: Pairs, x: np.ndarray, y: np.ndarray, rate: float = 0.3) -> None:
         model, scale = self.model, np.float32(1 / np.sqrt(self.model.query.shape[0]))
         latest, known = x[:, CONTEXT:], (y >= 0)[:, :, None]
         embedded = np.where(x[:, :, None] >= 0, model.embed[x], 0)
         queries, keys, values = embedded[:, CONTEXT:] @ model.query * scale, embedded @ model.key, embedded @ model.value
-        attention, read, chosen, joint, _ = _forward(model, pairs, queries, keys, values, x, y)
+        attention, read, chosen, joint, _ = _forward(model, pairs, queries, keys, values, x, y, 1)
         share = joint / joint.sum(2, keepdims=True) * known
         wrong = (chosen * known - share) / np.float32(len(x))
         rows, expected = _sums(y, share[:, :, :-1])
@@ -244,7 +260,7 @@ class Training:
             self.squares[name][rows] += gradient**2
             getattr(model, name)[rows] -= rate * gradient / np.sqrt(self.squares[name][rows])
         self.steps += 1
-        if self.steps % 10 == 0:
+        if self.steps % 40 == 0:
             model.words = _spread(self.counts, pairs.common)
 
 
@@ -309,6 +325,33 @@ class LanguageModel:
     start: int
     end: int
     pair_counts: DataFrame | None  # (pair, n) of all pairs
+    word_weight: float = 0.5  # share of a word's own count in its probability
+
+    def counted(self, hashes: np.ndarray) -> np.ndarray:
+        """How often words occur in training: 0 for those that are not among the most frequent."""
+        if not len(self.words):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, self.word_counts[at], 0)
+
+
+class Speller:
+    """Gives the tokens of texts word by word, with joints inside words."""
+
+    def __init__(self, vocabulary: Vocabulary, joint: int):
+        self.encoder, self.joint = worker_encoder(vocabulary), joint
+        self.closes = np.zeros(max(*vocabulary.ids.values(), *vocabulary.special.values()) + 1, bool)
+        self.closes[[i for label, i in vocabulary.ids.items() if label.endswith(vocabulary.word_end)]] = True
+
+    def spell(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of a text, and how many belong to each of its words."""
+        chunks = self.encoder.encode_words(text or "")
+        sizes = np.array([len(c) // 4 for c in chunks], np.int64)
+        ids, ends = np.frombuffer(b"".join(chunks), "<u4").astype(np.int32), np.cumsum(sizes)
+        goes_on = self.closes[ids]
+        goes_on[ends[sizes > 0] - 1] = False
+        joints = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[goes_on], minlength=len(sizes)) + (sizes == 0)
+        return np.insert(ids, np.concatenate([np.flatnonzero(goes_on) + 1, ends[sizes == 0]]), self.joint), sizes + joints
 
 
 def _word_counts(batches):
@@ -323,6 +366,40 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``most`` of them; rows of nearly equal ``n`` stay or go together."""
+    level = F.floor(F.log("n") * 100)
+    sizes = counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).toPandas().sort_values("level", ascending=False)
+    levels = sizes["level"][sizes["rows"].cumsum() <= most]
+    return counts.where(level >= (int(levels.min()) if len(levels) else 2**31))
+
+
+def _learn_word_weight(docs: DataFrame, model: LanguageModel, vocabulary: Vocabulary, text: str) -> float:
+    """The share of words' own counts under which texts of the training are likeliest, each left out of the counts."""
+    shares = np.linspace(0.02, 0.98, 49)
+    shared = docs.sparkSession.sparkContext.broadcast((replace(model, pair_counts=None), vocabulary))
+
+    def run(batches):
+        lm, words = shared.value
+        speller, tables = Speller(words, lm.start), lm.attention.tables()
+        likely = np.zeros(len(shares))
+        for batch in batches:
+            for part in batches_of(batch, "text", 1 << 20):
+                hashes, first = word_hashes(part.column("text"))
+                spelled = [speller.spell(t) for t in part.column("text").to_pylist()]
+                found, _, _ = probabilities(lm.attention, lm.pairs, tables, [ids for ids, _ in spelled], lm.start, lm.end, own=1)
+                lengths = np.concatenate([np.append(sizes, 1) for _, sizes in spelled])
+                sums, ends = np.concatenate([[0], np.cumsum(np.log10(found + 1e-30))]), np.cumsum(lengths)
+                by_word = 10.0 ** (sums[ends] - sums[ends - lengths])
+                own = np.insert(np.maximum(lm.counted(hashes) - 1, 0), first[1:], lm.ends - 1) / max(lm.total - 1, 1)
+                likely += [np.log10(share * own + (1 - share) * by_word + 1e-300).sum() for share in shares]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(shares))), pa.array(likely)], ["share", "likely"])
+
+    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "share long, likely double")
+    best = found.groupBy("share").agg(F.sum("likely").alias("likely")).where("likely < 0").orderBy(F.desc("likely"), "share").first()
+    return float(shares[best["share"]]) if best else 0.5
+
+
 def train(
     docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
     rounds: int = 4, most_pairs: int = 1_000_000, most_words: int = 500_000,
@@ -330,7 +407,8 @@ def train(
     """Learn from texts and their word counts (see :func:`count_words`).
 
     Pairs are counted in all texts, and the attention learns from all of them,
-    a part in each of the ``rounds``.
+    a part in each of the ``rounds``. A tenth of the texts, chosen by hash, decides
+    how much a word's own count weighs.
     The ``most_pairs`` most frequent pairs and the ``most_words`` most frequent
     words are at hand in every task, which bounds their size; the counts of
     all others are joined when texts are scored.
@@ -339,14 +417,14 @@ def train(
     tokens = max(end, start, *vocabulary.ids.values()) + 1
     n_docs = docs.count()
     total, distinct = (int(v or 0) for v in counts.agg(F.sum("n"), F.count("*")).first())
-    frequent = counts.orderBy(F.desc("n"), "word").limit(most_words).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
+    frequent = _most_frequent(counts, most_words).toPandas().sort_values("word", key=lambda w: w.astype("uint64"))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encoded(batches):
-        encoder = worker_encoder(shared.value)
+        speller = Speller(shared.value, start)
         for batch in batches:
             for part in batches_of(batch, "text"):
-                ids = pa.array([encoder.encode(t or "") for t in part.column("text").to_pylist()], pa.binary())
+                ids = pa.array([speller.spell(t)[0].astype("<u4").tobytes() for t in part.column("text").to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([ids, part.column("turn")], ["ids", "turn"])
 
     def pairs(batches):
@@ -361,20 +439,22 @@ def train(
     paired = texts.select("ids").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).persist(StorageLevel.DISK_ONLY)
 
     def by_token(token):
-        found = paired.groupBy(token.alias("token")).agg(F.sum("n").alias("n")).toArrow()
-        return np.bincount(found.column("token").to_numpy(), found.column("n").to_numpy(), tokens)
+        found = paired.groupBy(token.alias("token")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()
+        return [np.bincount(found.column("token").to_numpy(), found.column(c).to_numpy(), tokens) for c in ("n", "kinds")]
 
-    most = paired.orderBy(F.desc("n"), "pair").limit(most_pairs).toArrow()
+    most = _most_frequent(paired, most_pairs).toArrow()
     table = Pairs.counted(
         most.column("pair").to_numpy(), most.column("n").to_numpy(),
-        by_token(F.shiftright("pair", 20)), by_token(F.col("pair").bitwiseAND(F.lit(0xFFFFF))),
+        *by_token(F.shiftright("pair", 20)), by_token(F.col("pair").bitwiseAND(F.lit(0xFFFFF)))[1],
     )
     attention = train_attention(texts, table, tokens, start, end, rounds)
     texts.unpersist()
-    return LanguageModel(
+    model = LanguageModel(
         attention, table, frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.float64),
         total + n_docs, distinct + (n_docs > 0), n_docs, start, end, paired,
     )
+    tenth = docs.where(F.pmod(F.xxhash64(text, key), F.lit(10)) == 0)
+    return replace(model, word_weight=_learn_word_weight(tenth, model, vocabulary, text))
 
 
 # What a row of a text's parts stands for: the text with all that is scored at
@@ -384,41 +464,32 @@ _TEXT, _WORD, _COUNTED, _PAIR = range(4)
 
 def score(
     docs: DataFrame, counts: DataFrame, model: LanguageModel, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
-    word_weight: float = 0.5,
 ) -> DataFrame:
     """Log10 probabilities of every text: (key, n_tokens, n_known, base_score, score), one row per input row.
 
     ``n_tokens`` counts words and the end. ``base_score`` is what the words'
     counts alone give, with 0.1 added to each count; ``n_known`` how many tokens
-    were counted in training. ``word_weight`` is the share of a word's own
-    probability. Null counts as an empty text, of which only the end is scored.
+    were counted in training. Null counts as an empty text, of which only the end is scored.
 
     Words whose own count and pairs are all at hand are scored at once. The
     others go through a join with all counts, a row for the word and one for each
     pair that is looked up.
     """
     shared = docs.sparkSession.sparkContext.broadcast((replace(model, pair_counts=None), vocabulary))  # of bounded size, see train()
-    floor = 0.1 * (model.distinct + 1) + model.total
-
-    def frequent(hashes):
-        if not len(model_words := shared.value[0].words):
-            return np.zeros(len(hashes))
-        at = np.minimum(np.searchsorted(model_words, hashes), len(model_words) - 1)
-        return np.where(model_words[at] == hashes, shared.value[0].word_counts[at], 0)
+    floor, word_weight = 0.1 * (model.distinct + 1) + model.total, model.word_weight
 
     def run(batches):
         lm, words = shared.value
-        encoder, tables = worker_encoder(words), lm.attention.tables()
+        speller, tables = Speller(words, lm.start), lm.attention.tables()
         for batch in batches:
             for part in batches_of(batch, "text", 1 << 20):
                 hashes, first = word_hashes(part.column("text"))
-                known = frequent(hashes)
+                known = lm.counted(hashes)
                 ids, lengths = [], []
                 for value in part.column("text").to_pylist():
-                    chunks = encoder.encode_words(value or "")
-                    ids.append(np.frombuffer(b"".join(chunks), "<u4").astype(np.int32))
-                    lengths += [len(c) // 4 for c in chunks]
-                    lengths.append(1)
+                    own_ids, sizes = speller.spell(value)
+                    ids.append(own_ids)
+                    lengths += [*sizes.tolist(), 1]
                 found, pair, by_count = probabilities(lm.attention, lm.pairs, tables, ids, lm.start, lm.end)
                 lengths = np.array(lengths)
                 ends, word_of = np.cumsum(lengths), np.repeat(np.arange(len(lengths)), lengths)

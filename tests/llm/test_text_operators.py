@@ -156,6 +156,25 @@ def test_word_scores_and_whole_texts(docs, rows, vocabulary, empty):
     assert language_model.score(empty, nothing, language_model.train(empty, nothing, vocabulary), vocabulary).count() == 0
 
 
+def test_tokens_tell_where_words_end(vocabulary):
+    speller = language_model.Speller(vocabulary, joint=7)
+    spell = lambda text: [part.tolist() for part in speller.spell(text)]
+    apart, joined = spell("it 's"), spell("it's")
+    assert joined == [[apart[0][0], 7, apart[0][1]], [3]] and apart[1] == [1, 1]
+    assert spell("\xa0 \xa0") == [[7, 7], [1, 1]]
+    assert spell("") == spell(None) == [[], []]
+
+
+def test_probabilities_of_words_add_up_to_at_most_one(spark, docs, vocabulary):
+    counts = language_model.count_words(docs)
+    model = language_model.train(docs, counts, vocabulary)
+    assert 0 < model.word_weight < 1
+    words = sorted({w for row in docs.select("text").collect() for w in (row.text or "").lower().split()} | {"it's", "it", "a.b", "\xa0"})
+    alone = spark.createDataFrame([*enumerate(words), (-1, "")], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in language_model.score(alone, counts, model, vocabulary).collect()}
+    assert sum(10.0**s for s in scores.values()) <= 1
+
+
 def test_pairs_are_counted_in_all_texts(spark, vocabulary):
     docs = spark.createDataFrame([(i, "one two") for i in range(3000)], "doc_id bigint, text string")
     model = language_model.train(docs, language_model.count_words(docs), vocabulary)
