@@ -8,7 +8,8 @@ holds an insult or harmful verb into counts of these readings; a logistic model
 over the counts gives the score of the text.
 
 The insults themselves are learned: word stems that occur in labelled toxic
-texts far more often than chance allows.
+texts far more often than chance allows. The arc that reads an insult carries the weight of its stem, which says how
+much likelier the stem is in toxic texts; a reading counts as much as the arcs behind it weigh.
 """
 
 from __future__ import annotations
@@ -84,24 +85,34 @@ def grammar() -> Transducer:
 
 
 class ClauseScorer:
-    """Counts the readings of all clauses of a batch of texts."""
+    """Adds up the weights of the readings of all clauses of a batch of texts.
 
-    def __init__(self, insult_stems: np.ndarray):
-        self.stems = np.unique(np.append(insult_stems.astype(np.uint64), [np.uint64(_hash(w)) for w in INSULTS.split()]))
+    Built-in insults without a learned weight, and threats, weigh 1.
+    """
+
+    def __init__(self, insult_stems: np.ndarray, stem_weights: np.ndarray):
+        built_in = np.array([_hash(w) for w in INSULTS.split()], np.uint64)
+        self.stems, first = np.unique(np.concatenate([insult_stems.astype(np.uint64), built_in]), return_index=True)
+        self.stem_weights = np.concatenate([stem_weights, np.ones(len(built_in))])[first]
         lists = {"harm": HARM, "intent": INTENT, "target": TARGETS, "not": NEGATIONS, "say": SAYING}
         self.symbols = {_hash(w): symbol for symbol, text in lists.items() for w in text.split()}
         self.harm = np.array([h for h, s in self.symbols.items() if s == "harm"], np.uint64)
         self.arcs = grammar().arcs
 
     def _insults(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        found = _among(whole, self.stems)
+        """The weight of each word's heaviest stem, 0 for words that are no insults."""
+        found = self._weights(whole)
         for n in _STEM_BYTES:
             longer = np.flatnonzero(ends - starts > n)
-            found[longer] |= _among(span_hashes(sums, starts[longer], starts[longer] + n), self.stems)
+            found[longer] = np.maximum(found[longer], self._weights(span_hashes(sums, starts[longer], starts[longer] + n)))
         return found
 
+    def _weights(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.stems, hashes), len(self.stems) - 1)
+        return np.where(self.stems[at] == hashes, self.stem_weights[at], 0)
+
     def readings(self, column: pa.Array) -> np.ndarray:
-        """An array (texts, readings) of counts."""
+        """An array (texts, readings) of summed weights."""
         data, offsets = column_bytes(column)
         out = np.zeros((len(column), len(READINGS)))
         if not len(data):
@@ -111,17 +122,17 @@ class ClauseScorer:
         sums = prefix_sums(data)
         whole = span_hashes(sums, starts, ends)
         insult = self._insults(sums, starts, ends, whole)
-        hits = np.flatnonzero(insult | _among(whole, self.harm))
+        hits = np.flatnonzero((insult > 0) | _among(whole, self.harm))
         breaks = np.union1d(np.flatnonzero(_CLAUSE_END[data]), offsets)
         clauses = np.unique(np.searchsorted(breaks, starts[hits], "right"))
         first = np.searchsorted(starts, breaks[clauses - 1])
         last = np.searchsorted(starts, breaks[np.minimum(clauses, len(breaks) - 1)])
         for a, b in zip(first.tolist(), last.tolist()):
             state = 0
-            for is_insult, word in zip(insult[a:b].tolist(), whole[a:b].tolist()):
-                state, read = self.arcs[state]["insult" if is_insult else self.symbols.get(word, "other")]
+            for weight, word in zip(insult[a:b].tolist(), whole[a:b].tolist()):
+                state, read = self.arcs[state]["insult" if weight else self.symbols.get(word, "other")]
                 if read in READINGS:
-                    out[text[a], READINGS.index(read)] += 1
+                    out[text[a], READINGS.index(read)] += weight or 1
         return out
 
 
@@ -180,9 +191,10 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarra
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned insult stems (as hashes) and the weights of the readings."""
+    """Learned insult stems (as hashes) with their weights, and the weights of the readings."""
 
     stems: np.ndarray
+    stem_weights: np.ndarray
     weights: np.ndarray
 
 
@@ -195,12 +207,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: int
     """
     known = labels.select(F.col(key).alias("_id"), F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
     share = min(1.0, max_rows / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(F.shiftrightunsigned(F.xxhash64("_id"), 11) < int(share * 2**53))
     sample = docs.select(F.col(key).alias("_id"), "text").join(F.broadcast(chosen), "_id").select("text", "toxic").persist()
     try:
         n_toxic, n = (int(v or 0) for v in sample.agg(F.sum("toxic"), F.count("*")).first())
         if not 0 < n_toxic < n:
-            return ToxicityModel(np.zeros(0, np.uint64), np.array([1.0, 1.0, -0.5, 0.0, 1.5, -2.0]))
+            return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([1.0, 1.0, -0.5, 0.0, 1.5, -2.0]))
         counts = sample.mapInArrow(_stem_counts, "stem long, context long, toxic long, clean long")
         counts = counts.groupBy("stem", "context").agg(F.max("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic >= 3").persist()
@@ -211,21 +223,23 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: int
             F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - rate)))
         ).otherwise(0)
         enough = float(np.log(max(counts.count(), 1)) + 2)
-        insults = counts.where((surprise > enough) & (F.col("toxic") > 0.8 * both)).select("stem")
-        stems = np.array([r[0] for r in insults.toLocalIterator()], np.int64).view(np.uint64)
+        # Three, the logarithm of being twenty times likelier, makes a weight of 1.
+        likelier = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n - n_toxic + 1))
+        insults = counts.where((surprise > enough) & (F.col("toxic") > 0.8 * both)).select("stem", (likelier / 3).alias("weight")).toPandas()
+        stems, stem_weights = insults["stem"].to_numpy(np.int64).view(np.uint64), insults["weight"].to_numpy(float)
         counts.unpersist()
-        readings = _with_readings(sample.select("text", "toxic"), stems, "toxic int").toPandas()
+        readings = _with_readings(sample.select("text", "toxic"), stems, stem_weights, "toxic int").toPandas()
         weights = _fit_logistic(np.log1p(readings[list(READINGS)].to_numpy(float)), readings["toxic"].to_numpy(float))
-        return ToxicityModel(stems, weights)
+        return ToxicityModel(stems, stem_weights, weights)
     finally:
         sample.unpersist()
 
 
-def _with_readings(docs: DataFrame, stems: np.ndarray, others: str) -> DataFrame:
-    """The other columns of ``docs`` with the counts of the readings in place of the text."""
+def _with_readings(docs: DataFrame, stems: np.ndarray, stem_weights: np.ndarray, others: str) -> DataFrame:
+    """The other columns of ``docs`` with the weights of the readings in place of the text."""
 
     def count(batches):
-        scorer = ClauseScorer(stems)
+        scorer = ClauseScorer(stems, stem_weights)
         for batch in batches:
             for part in batches_of(batch, "text", _PART_BYTES):
                 found = scorer.readings(part.column("text"))
@@ -238,12 +252,12 @@ def _with_readings(docs: DataFrame, stems: np.ndarray, others: str) -> DataFrame
 
 
 def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:
-    """One row per text: the key, ``score`` (0 to 1, higher is more toxic) and the counts of all readings.
+    """One row per text: the key, ``score`` (0 to 1, higher is more toxic) and the summed weights of all readings.
 
     Null and empty texts have no readings and take the score of a text without any.
     """
     kind = docs.schema[key].dataType.simpleString()
-    found = _with_readings(docs.select(F.col(key).alias("id"), "text"), model.stems, f"id {kind}")
+    found = _with_readings(docs.select(F.col(key).alias("id"), "text"), model.stems, model.stem_weights, f"id {kind}")
     total = F.lit(float(model.weights[-1]))
     for reading, weight in zip(READINGS, model.weights[:-1]):
         total = total + F.log1p(reading) * float(weight)
@@ -255,7 +269,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel, below: float = 0.7, text:
     threshold = np.log(below / (1 - below))
 
     def run(batches):
-        scorer = ClauseScorer(model.stems)
+        scorer = ClauseScorer(model.stems, model.stem_weights)
         for batch in batches:
             for part in batches_of(batch, text, _PART_BYTES):
                 total = np.log1p(scorer.readings(part.column(text))) @ model.weights[:-1] + model.weights[-1]
