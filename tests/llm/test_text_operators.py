@@ -253,6 +253,15 @@ def test_best_matches_equal_brute_force(spark):
         assert [got[query, rank + 1] for rank in range(5)] == [(i, -s) for s, i in best]
 
 
+def test_repeated_rows_are_matches_of_their_own(spark):
+    vectors = [(0, [1, 1]), (0, [1, 1]), (1, [3, 3]), (1, [3, 3]), (2, [2, 2]), (3, [1, 1]), *[(4, [1, 0])] * 9]
+    table = spark.createDataFrame(vectors, "id bigint, vector array<int>")
+    found = top_k.top_matches(table, table.where("id in (0, 2)"), k=6).orderBy("query_id", "rank").collect()
+    assert [(r.vec_id, r.score) for r in found if r.query_id == 0] == [(1, 6), (1, 6), (2, 4), (3, 2), (4, 1), (4, 1)]
+    assert [(r.vec_id, r.score) for r in found if r.query_id == 2] == [(1, 12), (1, 12), (0, 4), (0, 4), (3, 4), (4, 2)]
+    assert [r["rank"] for r in found] == [1, 2, 3, 4, 5, 6] * 2
+
+
 def test_best_matches_of_large_components(spark):
     draw = np.random.default_rng(5)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.integers(-300, 300, (400, 4)))]
