@@ -19,6 +19,7 @@ from eventide.plans.repair_job import repair_silver
 from eventide.schemas import SILVER_SCHEMA, TOPIC_SCHEMA
 from eventide.sources.batches import add_batch, finished_batches, replace_batches
 from eventide.sources.tables import read_gold, read_silver
+from eventide.streaming.replay import Arrivals
 from eventide.streaming.sinks import batch_folder_sink
 
 UTC = dt.timezone.utc
@@ -149,6 +150,19 @@ def test_dropped_rows_are_the_late_events(spark, topic):
     assert sorted(map(tuple, got)) == late != []
 
 
+def test_periods_leave_only_while_the_query_writes(spark, topic):
+    """A query that looks for new files never finds one gone."""
+    periods = Arrivals(spark.read.parquet(f"{topic[0]}/ad_messages.parquet"), "1 hour")
+    inside = lambda: len(os.listdir(periods.folder.removeprefix("file:")))
+    _, first = periods.deliver()
+    _, second = periods.deliver()
+    assert inside() == 2 and spark.read.parquet(first).count() > 0
+    periods.clear()
+    assert inside() == 1 and spark.read.parquet(second).count() > 0
+    periods.clear_and_deliver()
+    assert inside() == 2
+
+
 def test_empty_topic_starts_no_stream(spark, scratch):
     spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{scratch}/ad_messages.parquet")
     assert arrivals.topic_silver_by_hour(spark, scratch).count() == 0
