@@ -55,17 +55,17 @@ def decode_payload(value: Column) -> Column:
     seconds, whole or not. The struct itself may be null (null or invalid
     payload); its fields are then read as null too.
     """
-    whole = f"event {EVENT_SCHEMA.simpleString()}, complete int"
-    parsed = F.from_json(_wrapped(value), whole, DECODE_OPTIONS)
-    # Only rows that the parser leaves without a time are looked at again.
-    unquoted = payload_text(value).rlike(r'"timestamp"\s*:\s*-?\d')
-    seconds = F.when(unquoted, F.from_json(payload_text(value), "timestamp double", DECODE_OPTIONS)["timestamp"])
-    from_number = F.when(F.abs(seconds) < 1e11, F.timestamp_micros(F.round(seconds * 1_000_000).cast("bigint")))
+    text = payload_text(value)
+    # A time given as a number is read from a second copy of the payload, which other payloads do without.
+    unquoted = F.when(text.rlike(r'"timestamp"\s*:\s*-?\d'), F.concat(F.lit(',"number":'), text)).otherwise("")
+    whole = f"event {EVENT_SCHEMA.simpleString()}, number struct<timestamp: double>, complete int"
+    parsed = F.from_json(F.concat(F.lit('{"event":'), text, unquoted, F.lit(',"complete":1}')), whole, DECODE_OPTIONS)
     # A time of day without a date is read as today's; only recent times need the test.
     dateless = F.coalesce(payload_text(value).rlike(r'"timestamp"\s*:\s*"\s*T?\d{1,2}:'), F.lit(False))
 
     def strict(row: Column) -> Column:
-        time = row["event"]["timestamp"]
+        time, seconds = row["event"]["timestamp"], row["number"]["timestamp"]
+        from_number = F.when(F.abs(seconds) < 1e11, F.timestamp_micros(F.round(seconds * 1_000_000).cast("bigint")))
         time = F.when(time.isNull(), from_number).when((time > F.date_sub(F.current_date(), 2)) & dateless, F.lit(None)).otherwise(time)
         event = F.struct(row["event"]["user_id"].alias("user_id"), row["event"]["value"].alias("value"), time.alias("timestamp"))
         return F.when((row["complete"] == 1) & row["event"].isNotNull() & _is_alone(value), event)
