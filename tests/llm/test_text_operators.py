@@ -311,6 +311,17 @@ def test_tool_calls(spark):
     assert record == '{"call":{"arguments":{"b":"é","n":1},"id":"a","name":"t"},"result":"done"}'
 
 
+def test_repeated_passages_keep_few_suffixes():
+    """A passage that stands in many texts must not bring all of its suffixes from each of them into the sort."""
+    draw = np.random.default_rng(3)
+    texts = draw.integers(97, 123, (200, 168)).astype(np.uint8)
+    texts[:, 20:150] = texts[0, 20:150]
+    texts[:, 19] = texts[:, 150] = np.arange(200)
+    row, column, shared = repeats.suffix_array(texts, np.zeros(200, int), np.full(200, 168), 100)
+    assert sorted(row) == list(range(200)) and set(column) == {20}
+    assert shared[0] == 0 and min(shared[1:]) == 130
+
+
 def test_repeated_passages(docs, rows, empty):
     order = lambda row: math.inf if row[0] is None else row[0]
     earlier, want = set(), Counter()
