@@ -197,6 +197,13 @@ def test_rare_words_and_pairs_keep_their_counts(docs, vocabulary):
     assert [r.score for r in joined] == pytest.approx([r.score for r in whole], rel=1e-4)
 
 
+def test_all_training_texts_decide_the_weight_of_words(docs, vocabulary, monkeypatch):
+    read = []
+    monkeypatch.setattr(language_model, "_learn_word_weight", lambda texts, *_: read.append(texts.count()) or 0.5)
+    language_model.train(docs, language_model.count_words(docs), vocabulary)
+    assert read == [docs.count()]
+
+
 def test_page_text():
     page = (
         "<html><body><nav><a href=/>Home</a></nav><div class='sidebar'>Other news</div><article><h1>A &amp; B</h1>"
