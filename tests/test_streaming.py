@@ -221,3 +221,17 @@ def test_decode_and_publish_streams_write_each_row_once_across_a_restart(spark,
         1: '{"user_id":1,"value":2.0,"timestamp":"2026-01-01T10:00:00.000000+00:00"}',
         2: '{"value":"NaN"}',
     }
+
+
+def test_checkpoints_on_a_disk_are_written_without_the_shell(spark, scratch):
+    with jobs.query_settings(spark, checkpoint=scratch):
+        assert spark.conf.get(jobs.CHECKPOINT_FILES) == jobs.BY_RENAMING
+    assert spark.conf.get(jobs.CHECKPOINT_FILES, None) is None
+    with jobs.query_settings(spark):
+        assert spark.conf.get(jobs.CHECKPOINT_FILES, None) is None
+    spark.conf.set(jobs.CHECKPOINT_FILES, "org.example.Own")  # a made-up class
+    try:
+        with jobs.query_settings(spark, checkpoint=scratch):
+            assert spark.conf.get(jobs.CHECKPOINT_FILES) == "org.example.Own"
+    finally:
+        spark.conf.unset(jobs.CHECKPOINT_FILES)
