@@ -11,9 +11,11 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import bpe, exact_dedup, html_text, language_model, mixing, near_dedup, repeats, tool_calls, top_k, toxicity
+from eventide.llm.text import hashed_words
 
 WORDS = "red blue green stone river cloud paper lamp seven eight north south table window garden winter".split()
 SCHEMA = "doc_id bigint, text string, source string, row string, id string"
@@ -165,6 +167,26 @@ def test_tokens_tell_where_words_end(vocabulary):
     assert spell("") == spell(None) == [[], []]
 
 
+def test_texts_are_spelled_with_each_word_once(vocabulary, monkeypatch):
+    texts = [_text(6, 300), None, "It's A.b \xa0 x\u0301", "", _text(6, 300).upper(), "ab" * 80 + " one", "naïve aaaa " * 3]
+    speller, alone = (language_model.Speller(vocabulary, joint=7) for _ in range(2))
+    spelled = []
+    monkeypatch.setattr(speller, "spell", lambda text: spelled.extend(text.split(" ")) or alone.spell(text))
+    for _ in range(2):
+        ids, sizes = speller.spell_all(hashed_words(pa.array(texts)))
+        want = [alone.spell(text) for text in texts]
+        assert [i.tolist() for i in ids] == [i.tolist() for i, _ in want]
+        assert sizes.tolist() == [n for _, each in want for n in each]
+    assert len(spelled) == len(set(spelled)) == len({word for text in texts for word in re.findall(r"[^\x20\x09-\x0d]+", (text or "").lower())})
+
+
+def test_short_words_get_the_tokens_of_the_automaton(vocabulary):
+    encoder = bpe.Encoder(vocabulary)
+    for text in ("", "one", _text(7, 200), "aaaaa abababab it's é 漢字 " + "ab" * 40 + " end"):
+        ids, sizes = encoder.encode_words(text)
+        assert ids.astype("<u4").tobytes() == encoder.encode(text) and len(sizes) == len(text.split())
+
+
 def test_probabilities_of_words_add_up_to_at_most_one(spark, docs, vocabulary):
     counts = language_model.count_words(docs)
     model = language_model.train(docs, counts, vocabulary)
