@@ -19,6 +19,7 @@ from eventide.plans.repair_job import repair_silver
 from eventide.schemas import SILVER_SCHEMA, TOPIC_SCHEMA
 from eventide.sources.batches import add_batch, finished_batches, replace_batches
 from eventide.sources.tables import read_gold, read_silver
+from eventide.streaming import replay
 from eventide.streaming.replay import Arrivals
 from eventide.streaming.sinks import batch_folder_sink
 
@@ -198,3 +199,16 @@ def test_replaced_batches_leave_together(spark, scratch):
     replace_batches(_row(spark, 9, 9), silver, ["batch_id=1", "batch_id=2"])
     assert sorted(r.user_id for r in read_silver(spark, silver).collect()) == [3, 9]
     assert sorted(r.user_id for r in before.collect()) == [1, 2, 3]
+
+
+def test_large_periods_arrive_in_several_files(spark, topic, monkeypatch):
+    monkeypatch.setattr(replay, "_FILE_ROWS", 5)
+    folder, rows = topic
+    arrived = Arrivals(spark.read.parquet(f"{folder}/ad_messages.parquet").coalesce(1), "1 day")
+    read = 0
+    while arrived:
+        _, period = arrived.deliver()
+        messages = spark.read.schema(TOPIC_SCHEMA).parquet(period)
+        assert len(messages.inputFiles()) >= messages.count() / 5 > 1
+        read += messages.count()
+    assert read == len(rows)
